@@ -298,3 +298,136 @@ __all__ = [
     "anomalies_by_location", "anomaly_legend", "series_legends", "stat_panels", "threshold_band",
     "range_label", "aqi_label_counts", "dashboard_refresh", "hourly_location_profile",
 ]
+
+
+# --- reference SQL (DuckDB), for the default now 2024-05-14 00:00 UTC -----------
+
+def _points_between_sql(start: str, stop: str) -> str:
+    return f"""
+SELECT * FROM reading_points
+WHERE event_time >= TIMESTAMPTZ '{start}+00' AND event_time < TIMESTAMPTZ '{stop}+00'
+QUALIFY row_number() OVER (PARTITION BY sensor_id, location, event_time
+                           ORDER BY batch_id DESC, write_offset DESC) = 1
+"""
+
+
+_LAST_HOUR = _points_between_sql("2024-05-13 23:00:00", "2024-05-14 00:00:00")
+_LAST_5_MIN = _points_between_sql("2024-05-13 23:55:00", "2024-05-14 00:00:00")
+_LAST_15_MIN = _points_between_sql("2024-05-13 23:45:00", "2024-05-14 00:00:00")
+
+TOTAL_READINGS_SQL = f"SELECT count(temperature)::BIGINT AS total_readings FROM ({_LAST_HOUR}) p HAVING count(*) > 0"
+TOTAL_ANOMALIES_SQL = (
+    f"SELECT coalesce(sum(is_anomaly), 0)::BIGINT AS total_anomalies FROM ({_LAST_HOUR}) p HAVING count(*) > 0")
+CURRENT_TEMPERATURE_SQL = (
+    f"SELECT avg(temperature) AS current_temperature FROM ({_LAST_5_MIN}) p HAVING count(*) > 0")
+CURRENT_AQI_SQL = f"SELECT avg(aqi) AS current_aqi FROM ({_LAST_5_MIN}) p HAVING count(*) > 0"
+
+
+def _bucket_means_sql(field: str, points: str, stop: str, every_seconds: int = 30) -> str:
+    return f"""
+SELECT sensor_id, location,
+       least(to_timestamp((floor(epoch_us(event_time) / {every_seconds * 1_000_000}) + 1) * {every_seconds}),
+             TIMESTAMPTZ '{stop}+00') AS time,
+       avg({field}) AS value
+FROM ({points}) p GROUP BY ALL
+"""
+
+
+TEMPERATURE_SERIES_SQL = _bucket_means_sql("temperature", _LAST_15_MIN, "2024-05-14 00:00:00")
+HUMIDITY_SERIES_SQL = _bucket_means_sql("humidity", _LAST_15_MIN, "2024-05-14 00:00:00")
+CO2_SERIES_SQL = _bucket_means_sql("co2_ppm", _LAST_15_MIN, "2024-05-14 00:00:00")
+AQI_SERIES_SQL = _bucket_means_sql("aqi", _LAST_15_MIN, "2024-05-14 00:00:00")
+RECENT_TEMPERATURE_SQL = _bucket_means_sql("temperature", _LAST_5_MIN, "2024-05-14 00:00:00")
+PARTICULATE_SERIES_SQL = f"""
+SELECT 'PM2.5' AS result, * FROM ({_bucket_means_sql("pm2_5", _LAST_15_MIN, "2024-05-14 00:00:00")}) a
+UNION ALL
+SELECT 'PM10' AS result, * FROM ({_bucket_means_sql("pm10", _LAST_15_MIN, "2024-05-14 00:00:00")}) b
+"""
+
+_ROLLUPS_LAST_15_MIN = """
+SELECT * FROM window_rollups
+WHERE window_end >= TIMESTAMPTZ '2024-05-13 23:45:00+00' AND window_end < TIMESTAMPTZ '2024-05-14 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY location, window_end ORDER BY batch_id DESC) = 1
+"""
+
+ANOMALIES_BY_LOCATION_SQL = f"SELECT location, window_end, anomaly_count FROM ({_ROLLUPS_LAST_15_MIN}) r"
+
+ANOMALY_LEGEND_SQL = f"""
+SELECT location, sum(anomaly_count)::BIGINT AS sum_count, max(anomaly_count) AS max_count,
+       arg_max(anomaly_count, window_end) AS last_count
+FROM ({_ROLLUPS_LAST_15_MIN}) r GROUP BY location
+"""
+
+_SERIES_LONG = f"""
+SELECT 'temperature_series' AS panel, NULL::VARCHAR AS result, * FROM ({TEMPERATURE_SERIES_SQL}) a
+UNION ALL SELECT 'humidity_series', NULL, * FROM ({HUMIDITY_SERIES_SQL}) b
+UNION ALL SELECT 'co2_series', NULL, * FROM ({CO2_SERIES_SQL}) c
+UNION ALL SELECT 'aqi_series', NULL, * FROM ({AQI_SERIES_SQL}) d
+UNION ALL SELECT 'particulate_series', * FROM ({PARTICULATE_SERIES_SQL}) e
+"""
+
+SERIES_LEGENDS_SQL = f"""
+SELECT panel, result, sensor_id, location, avg(value) AS mean_value, max(value) AS max_value,
+       CASE WHEN panel IN ('temperature_series', 'humidity_series') THEN min(value) END AS min_value,
+       arg_max(value, time) AS last_value
+FROM ({_SERIES_LONG}) s GROUP BY panel, result, sensor_id, location
+"""
+
+_RESOLVED = """
+SELECT * FROM reading_points
+QUALIFY row_number() OVER (PARTITION BY sensor_id, location, event_time
+                           ORDER BY batch_id DESC, write_offset DESC) = 1
+"""
+
+
+def _band_sql(value: str, panel: str) -> str:
+    return f"""(SELECT b.color FROM threshold_rules b
+        WHERE b.rule_set = 'band' AND b.panel = '{panel}' AND {value} IS NOT NULL
+          AND (b.lower_value IS NULL OR {value} >= b.lower_value OR isnan({value}))
+        ORDER BY b.lower_value DESC NULLS LAST LIMIT 1)"""
+
+
+def _label_sql(value: str) -> str:
+    return f"""(SELECT l.label FROM threshold_rules l
+        WHERE l.rule_set = 'label' AND {value} >= l.lower_value AND {value} <= l.upper_value
+              AND NOT isnan({value})
+        ORDER BY l.rule_id LIMIT 1)"""
+
+
+THRESHOLD_BAND_SQL = f"""
+SELECT sensor_id, location, event_time, aqi AS value, {_band_sql('p.aqi', 'current_aqi')} AS band
+FROM ({_RESOLVED}) p
+"""
+
+RANGE_LABEL_SQL = f"""
+SELECT sensor_id, location, event_time, aqi, {_label_sql('p.aqi')} AS label FROM ({_RESOLVED}) p
+"""
+
+AQI_LABEL_COUNTS_SQL = f"""
+SELECT location, label, count(*)::BIGINT AS readings FROM ({RANGE_LABEL_SQL}) l GROUP BY location, label
+"""
+
+STAT_PANELS_SQL = f"""
+WITH v AS (
+  SELECT 'total_readings' AS panel, total_readings::DOUBLE AS value FROM ({TOTAL_READINGS_SQL}) a
+  UNION ALL SELECT 'total_anomalies', total_anomalies::DOUBLE FROM ({TOTAL_ANOMALIES_SQL}) b
+  UNION ALL SELECT 'current_temperature', current_temperature FROM ({CURRENT_TEMPERATURE_SQL}) c
+  UNION ALL SELECT 'current_aqi', current_aqi FROM ({CURRENT_AQI_SQL}) d
+)
+SELECT panel, value,
+       (SELECT b.color FROM threshold_rules b
+        WHERE b.rule_set = 'band' AND b.panel = v.panel AND v.value IS NOT NULL
+          AND (b.lower_value IS NULL OR v.value >= b.lower_value OR isnan(v.value))
+        ORDER BY b.lower_value DESC NULLS LAST LIMIT 1) AS band,
+       CASE WHEN panel = 'current_aqi' THEN {_label_sql('v.value')} END AS label
+FROM v
+"""
+
+HOURLY_LOCATION_PROFILE_SQL = f"""
+SELECT location, date_trunc('hour', event_time) AS hour,
+       avg(temperature) AS mean_temperature, avg(humidity) AS mean_humidity, avg(co2_ppm) AS mean_co2_ppm,
+       avg(pm2_5) AS mean_pm2_5, avg(pm10) AS mean_pm10, avg(aqi) AS mean_aqi,
+       count(*)::BIGINT AS readings, sum(is_anomaly)::BIGINT AS anomalies,
+       sum(is_anomaly) / count(*) AS anomaly_share
+FROM ({_RESOLVED}) p GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from airtrace.operators import ingest as ops
 from airtrace.operators.registry import attach_registry as attach
 from airtrace.operators.series import as_utc
 from airtrace.schemas import ARRIVAL_ORDER, DEFAULT_NOW, METRICS
+from airtrace.plans.ingest import DECODED_MESSAGES_SQL, KEPT_READINGS_SQL
 from airtrace.sources import tables
 
 WATERMARK = dt.timedelta(minutes=2)
@@ -178,3 +179,97 @@ def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMAR
         .select("topic_partition", "message_offset", "sensor_id", "event_time", "broker_time", "high_water",
                 lag.alias("lag_seconds"))
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_WITH_ID = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) d WHERE sensor_id IS NOT NULL"
+
+ATTACH_REGISTRY_SQL = f"""
+SELECT k.topic_partition, k.message_offset, k.sensor_id, k.location AS sent_location,
+       r.location AS registry_location, r.latitude, r.longitude, r.model, r.is_active
+FROM ({_WITH_ID}) k LEFT JOIN sensor_registry r ON k.sensor_id = r.sensor_id
+"""
+
+UNREGISTERED_SENSORS_SQL = f"""
+SELECT sensor_id, count(*)::BIGINT AS reading_count, min(event_time) AS first_event_time,
+       max(event_time) AS last_event_time
+FROM ({_WITH_ID}) k
+WHERE sensor_id NOT IN (SELECT sensor_id FROM sensor_registry)
+GROUP BY sensor_id
+"""
+
+LOCATION_MISMATCH_SQL = f"""
+SELECT k.sensor_id, r.location AS registry_location,
+       CASE WHEN k.location IS NULL OR k.location = '' THEN 'unknown' ELSE k.location END AS sent_location,
+       count(*)::BIGINT AS reading_count
+FROM ({_WITH_ID}) k JOIN sensor_registry r ON k.sensor_id = r.sensor_id
+WHERE r.location <> CASE WHEN k.location IS NULL OR k.location = '' THEN 'unknown' ELSE k.location END
+GROUP BY ALL
+"""
+
+KEY_MISMATCH_SQL = f"""
+SELECT topic_partition, message_offset, message_key, sensor_id FROM ({_WITH_ID}) k
+WHERE message_key IS NULL OR message_key <> sensor_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT message_value, any_value(sensor_id) AS sensor_id, count(*)::BIGINT AS copies,
+       min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+FROM ({DECODED_MESSAGES_SQL}) d WHERE message_value IS NOT NULL
+GROUP BY message_value HAVING count(*) >= 2
+"""
+
+ANOMALY_RULE_HITS_SQL = f"""
+WITH k AS ({KEPT_READINGS_SQL}),
+r AS (SELECT rule_id, metric, comparison, lower_value FROM threshold_rules WHERE rule_set = 'anomaly'),
+v AS (
+  SELECT k.location, r.rule_id, r.metric, r.comparison, r.lower_value,
+         CASE r.metric WHEN 'temperature' THEN k.temperature WHEN 'humidity' THEN k.humidity
+                       WHEN 'co2_ppm' THEN k.co2_ppm WHEN 'pm2_5' THEN k.pm2_5 WHEN 'pm10' THEN k.pm10
+                       WHEN 'aqi' THEN k.aqi END AS x
+  FROM k CROSS JOIN r
+)
+SELECT location, rule_id, metric,
+       count(CASE WHEN (comparison = '>' AND (x > lower_value OR isnan(x)))
+                    OR (comparison = '<' AND x < lower_value AND NOT isnan(x)) THEN 1 END)::BIGINT AS hits,
+       count(CASE WHEN x = lower_value AND NOT isnan(x) THEN 1 END)::BIGINT AS on_limit
+FROM v GROUP BY location, rule_id, metric
+"""
+
+SENSOR_DATA_QUALITY_SQL = f"""
+SELECT sensor_id, count(*)::BIGINT AS readings,
+       count(CASE WHEN event_time IS NULL THEN 1 END)::BIGINT AS without_time,
+       sum((temperature IS NULL)::INT + (humidity IS NULL)::INT + (co2_ppm IS NULL)::INT
+           + (pm2_5 IS NULL)::INT + (pm10 IS NULL)::INT + (aqi IS NULL)::INT)::BIGINT AS null_values,
+       sum(coalesce(isnan(temperature) OR isinf(temperature), false)::INT
+           + coalesce(isnan(humidity) OR isinf(humidity), false)::INT
+           + coalesce(isnan(co2_ppm) OR isinf(co2_ppm), false)::INT
+           + coalesce(isnan(pm2_5) OR isinf(pm2_5), false)::INT
+           + coalesce(isnan(pm10) OR isinf(pm10), false)::INT
+           + coalesce(isnan(aqi) OR isinf(aqi), false)::INT)::BIGINT AS nan_values,
+       count(CASE WHEN is_anomaly THEN 1 END)::BIGINT AS anomalies
+FROM ({_WITH_ID}) k GROUP BY sensor_id
+"""
+
+SILENT_SENSORS_SQL = """
+WITH last AS (
+  SELECT sensor_id, max(event_time) AS last_event_time FROM reading_points
+  WHERE event_time < TIMESTAMPTZ '2024-05-14 00:00:00+00' GROUP BY sensor_id
+)
+SELECT r.sensor_id, r.location, l.last_event_time
+FROM sensor_registry r LEFT JOIN last l ON r.sensor_id = l.sensor_id
+WHERE r.is_active AND (l.last_event_time IS NULL OR l.last_event_time < TIMESTAMPTZ '2024-05-13 23:00:00+00')
+"""
+
+LATE_READINGS_SQL = f"""
+WITH k AS ({KEPT_READINGS_SQL}),
+h AS (
+  SELECT *, max(event_time) OVER (ORDER BY broker_time, topic_partition, message_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM k
+)
+SELECT topic_partition, message_offset, sensor_id, event_time, broker_time, high_water,
+       (epoch_us(high_water) - epoch_us(event_time)) / 1e6 AS lag_seconds
+FROM h WHERE event_time < high_water - INTERVAL 2 MINUTE
+"""

@@ -80,3 +80,85 @@ def last_not_null(spark: SparkSession, base: str, field: str = "anomaly_count",
     rollups = tables.window_rollups(spark, base).select("location", "window_end", field, "batch_id")
     resolved = ops.resolve_rollups(ops.time_range(rollups, start, stop, time_col="window_end"))
     return ops.last_not_null(resolved, field, ["location"], "window_end")
+
+
+# --- reference SQL (DuckDB), for the default now 2024-05-14 00:00 UTC -----------
+
+_RESOLVED = """
+SELECT * FROM reading_points
+QUALIFY row_number() OVER (PARTITION BY sensor_id, location, event_time
+                           ORDER BY batch_id DESC, write_offset DESC) = 1
+"""
+
+_LAST_15_MIN = f"""
+SELECT * FROM ({_RESOLVED}) p
+WHERE event_time >= TIMESTAMPTZ '2024-05-13 23:45:00+00' AND event_time < TIMESTAMPTZ '2024-05-14 00:00:00+00'
+"""
+
+TIME_RANGE_SQL = f"""
+SELECT sensor_id, location, event_time, temperature, humidity, co2_ppm, pm2_5, pm10, aqi, is_anomaly,
+       batch_id, write_offset FROM ({_LAST_15_MIN}) p
+"""
+
+SERIES_COUNT_SQL = f"""
+SELECT sensor_id, location, count(temperature)::BIGINT AS point_count FROM ({_LAST_15_MIN}) p GROUP BY ALL
+"""
+
+SERIES_SUM_SQL = f"""
+SELECT sensor_id, location, sum(is_anomaly)::DOUBLE AS total FROM ({_LAST_15_MIN}) p GROUP BY ALL
+"""
+
+SERIES_MEAN_SQL = f"""
+SELECT sensor_id, location, avg(temperature) AS mean_value FROM ({_LAST_15_MIN}) p GROUP BY ALL
+"""
+
+DOWNSAMPLE_SQL = f"""
+SELECT sensor_id, location,
+       least(to_timestamp((floor(epoch_us(event_time) / 30000000) + 1) * 30),
+             TIMESTAMPTZ '2024-05-14 00:00:00+00') AS time,
+       avg(temperature) AS value
+FROM ({_LAST_15_MIN}) p GROUP BY ALL
+"""
+
+SERIES_SUMMARY_SQL = f"""
+SELECT sensor_id, location, avg(value) AS mean_value, max(value) AS max_value, min(value) AS min_value,
+       sum(value) AS sum_value, arg_max(value, time) FILTER (WHERE value IS NOT NULL) AS last_value
+FROM ({DOWNSAMPLE_SQL}) d GROUP BY ALL
+"""
+
+LAST_NOT_NULL_SQL = """
+WITH r AS (
+  SELECT * FROM window_rollups
+  WHERE window_end >= TIMESTAMPTZ '2024-05-13 23:45:00+00' AND window_end < TIMESTAMPTZ '2024-05-14 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY location, window_end ORDER BY batch_id DESC) = 1
+)
+SELECT location, max(window_end) AS time, arg_max(anomaly_count, window_end)::DOUBLE AS value
+FROM r WHERE anomaly_count IS NOT NULL GROUP BY location
+"""
+
+SELECT_SERIES_SQL = f"""
+SELECT sensor_id, location, event_time AS time, temperature AS value FROM ({_RESOLVED}) p
+WHERE temperature IS NOT NULL
+"""
+
+TO_SERIES_SQL = f"""
+WITH p AS ({_RESOLVED}),
+r AS (
+  SELECT * FROM window_rollups
+  QUALIFY row_number() OVER (PARTITION BY location, window_end ORDER BY batch_id DESC) = 1
+),
+long AS (
+  SELECT 'sensor_reading' AS measurement, sensor_id, location, field, event_time AS time, value
+  FROM (UNPIVOT (SELECT sensor_id, location, event_time, temperature, humidity, co2_ppm, pm2_5, pm10, aqi,
+                        is_anomaly::DOUBLE AS is_anomaly FROM p)
+        ON temperature, humidity, co2_ppm, pm2_5, pm10, aqi, is_anomaly INTO NAME field VALUE value)
+  UNION ALL
+  SELECT 'sensor_aggregation', NULL, location, field, window_end, value
+  FROM (UNPIVOT (SELECT location, window_end, avg_temperature, avg_humidity, avg_co2_ppm, avg_aqi,
+                        max_temperature, min_temperature, anomaly_count::DOUBLE AS anomaly_count,
+                        reading_count::DOUBLE AS reading_count FROM r)
+        ON avg_temperature, avg_humidity, avg_co2_ppm, avg_aqi, max_temperature, min_temperature,
+           anomaly_count, reading_count INTO NAME field VALUE value)
+)
+SELECT measurement, sensor_id, location, field, time, value FROM long WHERE value IS NOT NULL
+"""

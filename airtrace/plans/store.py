@@ -32,6 +32,7 @@ from airtrace.schemas import (
     ROLLUP_MEASUREMENT,
     ROLLUP_SCHEMA,
 )
+from airtrace.plans.ingest import INGEST_READINGS_SQL
 from airtrace.sources import store, tables
 
 STORED_POINT_COLUMNS = [f.name for f in POINT_SCHEMA.fields]
@@ -272,3 +273,46 @@ __all__ = [
     "compact_reading_points", "compact_window_rollups", "apply_retention", "compact_and_expire",
     "merge_readings_into_store", "export_line_protocol", "export_rollup_lines", "encode_messages",
 ]
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+RESOLVED_POINTS_SQL = """
+SELECT sensor_id, location, event_time, temperature, humidity, co2_ppm, pm2_5, pm10, aqi, is_anomaly,
+       batch_id, write_offset
+FROM reading_points
+QUALIFY row_number() OVER (PARTITION BY sensor_id, location, event_time
+                           ORDER BY batch_id DESC, write_offset DESC) = 1
+"""
+
+RESOLVED_ROLLUPS_SQL = """
+SELECT location, window_end, avg_temperature, avg_humidity, avg_co2_ppm, avg_aqi, max_temperature,
+       min_temperature, anomaly_count, reading_count, batch_id
+FROM window_rollups
+QUALIFY row_number() OVER (PARTITION BY location, window_end ORDER BY batch_id DESC) = 1
+"""
+
+COMPACT_READING_POINTS_SQL = RESOLVED_POINTS_SQL
+COMPACT_WINDOW_ROLLUPS_SQL = RESOLVED_ROLLUPS_SQL
+
+APPLY_RETENTION_SQL = """
+SELECT sensor_id, location, event_time, temperature, humidity, co2_ppm, pm2_5, pm10, aqi, is_anomaly,
+       batch_id, write_offset
+FROM reading_points WHERE event_time >= TIMESTAMPTZ '2024-05-07 00:00:00+00'
+"""
+
+COMPACT_AND_EXPIRE_SQL = f"""
+SELECT * FROM ({RESOLVED_POINTS_SQL}) p WHERE event_time >= TIMESTAMPTZ '2024-05-07 00:00:00+00'
+"""
+
+MERGE_READINGS_INTO_STORE_SQL = f"""
+WITH new AS ({INGEST_READINGS_SQL}),
+old AS (
+  SELECT sensor_id, location, event_time, temperature, humidity, co2_ppm, pm2_5, pm10, aqi, is_anomaly
+  FROM ({RESOLVED_POINTS_SQL}) p
+)
+SELECT * FROM new
+UNION ALL
+SELECT o.* FROM old o ANTI JOIN new n
+  ON o.sensor_id = n.sensor_id AND o.location = n.location AND o.event_time = n.event_time
+"""
