@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Deeply nested expression trees (JSON decode, time parsing, rule chains)
+    # are planned recursively on query threads; give those threads room.
+    "spark.driver.extraJavaOptions": "-Xss16m",
+    "spark.executor.extraJavaOptions": "-Xss16m",
 }
 
 
