@@ -273,3 +273,18 @@ SELECT topic_partition, message_offset, sensor_id, event_time, broker_time, high
        (epoch_us(high_water) - epoch_us(event_time)) / 1e6 AS lag_seconds
 FROM h WHERE event_time < high_water - INTERVAL 2 MINUTE
 """
+
+ANOMALY_ALERTS_SQL = f"""
+WITH k AS ({KEPT_READINGS_SQL}), r AS (SELECT * FROM threshold_rules WHERE rule_set = 'anomaly')
+SELECT k.topic_partition, k.message_offset, k.sensor_id, k.location, k.event_time, k.temperature, k.humidity,
+       k.co2_ppm, k.pm2_5, k.aqi,
+       list(r.rule_id ORDER BY r.rule_id) FILTER (WHERE
+         (r.comparison = '>' AND (CASE r.metric WHEN 'temperature' THEN k.temperature WHEN 'humidity' THEN k.humidity
+            WHEN 'co2_ppm' THEN k.co2_ppm WHEN 'pm2_5' THEN k.pm2_5 WHEN 'pm10' THEN k.pm10
+            WHEN 'aqi' THEN k.aqi END) > r.lower_value)
+         OR (r.comparison = '<' AND (CASE r.metric WHEN 'temperature' THEN k.temperature
+            WHEN 'humidity' THEN k.humidity WHEN 'co2_ppm' THEN k.co2_ppm WHEN 'pm2_5' THEN k.pm2_5
+            WHEN 'pm10' THEN k.pm10 WHEN 'aqi' THEN k.aqi END) < r.lower_value)) AS rule_ids
+FROM k CROSS JOIN r WHERE k.is_anomaly
+GROUP BY ALL
+"""
