@@ -19,12 +19,10 @@ _PARSE_SCHEMA = T.StructType(
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 # ISO-8601 instants accepted as event times: a calendar date, optionally
-# followed by T or a space, hh:mm, optional :ss, optional fraction and an
-# optional Z or +hh:mm / -hh:mm offset; surrounding white space is ignored.
-ISO_INSTANT = (
-    r"^\s*(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\s*$"
-)
+# followed by T or a space, hh:mm, optional :ss with an optional fraction, and
+# an optional Z or +hh:mm / -hh:mm offset; surrounding white space is ignored.
+ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?\s*$"
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_reading(value_text: Column) -> Column:
@@ -59,15 +57,28 @@ def parse_event_time(text: Column) -> Column:
     A Z or +hh:mm offset is applied, no offset means UTC, a bare date is its
     midnight, and fraction digits past microseconds are dropped. Epoch
     numbers, other date orders and words give null.
+
+    One regular-expression test validates the text; the canonical form
+    ``yyyy-MM-ddTHH:mm:ss[.f]+zone`` is then assembled from fixed positions,
+    so the result does not depend on the session time zone.
     """
-    parts = F.split(F.regexp_replace(text, ISO_INSTANT, "$1|$2|$3|$4|$5"), r"\|")
-    date, hhmm, secs, frac, zone = (parts.getItem(i) for i in range(5))
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hhmm == "", F.lit("00:00")).otherwise(hhmm),
-        F.when(secs == "", F.lit(":00")).otherwise(secs),
-        frac,
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    s = F.btrim(text, F.lit(_WHITE_SPACE))
+    n = F.length(s)
+    zone_len = (
+        F.when(n <= 10, F.lit(0))
+        .when(F.substring(s, -1, 1) == "Z", F.lit(1))
+        .when(F.substring(s, -6, 1).isin("+", "-"), F.lit(6))
+        .otherwise(F.lit(0))
     )
-    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(canonical))
+    return _canonical(s, n, zone_len, text)
+
+
+def _canonical(s: Column, n: Column, zone_len: Column, text: Column) -> Column:
+    # Positions: date 1-10, separator 11, hh:mm 12-16, then :ss[.f], then the zone.
+    date = F.substring(s, 1, 10)
+    hhmm = F.substring(s, 12, 5)
+    rest = s.substr(F.lit(17), n - F.lit(16) - zone_len)
+    zone = F.when(zone_len == 0, F.lit("Z")).otherwise(s.substr(n - zone_len + F.lit(1), zone_len))
+    stamp = F.when(n <= 10, F.concat(date, F.lit("T00:00:00Z"))).otherwise(
+        F.concat(date, F.lit("T"), hhmm, F.when(rest == "", F.lit(":00")).otherwise(rest), zone))
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(stamp))

@@ -20,7 +20,6 @@ from airtrace.functions.rules import AnomalyRule, anomaly_flag
 from airtrace.operators.latest import latest_per_key
 from airtrace.schemas import (
     ARRIVAL_ORDER,
-    MESSAGE_ID,
     METRICS,
     POINT_COLUMNS,
     POINT_KEY,
@@ -35,10 +34,13 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic_partition, message_offset).
 
     Rows equal in those two columns are copies of one message (replayed log
-    segments), so any of them may stand for it. Apply this to the narrowest
-    frame that still carries the id: the shuffle moves only those columns.
+    segments repeat whole rows), so every column derived from a message is
+    equal across its copies and a plain ``distinct`` keeps exactly one row
+    per id. It runs as a hash aggregate with map-side de-duplication; apply
+    it to the narrowest frame that still carries the id, so the shuffle
+    moves only those columns.
     """
-    return df.dropDuplicates(MESSAGE_ID)
+    return df.distinct()
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

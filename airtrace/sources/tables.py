@@ -24,9 +24,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is never split, so a log stored as a few large row
+    groups would be decoded (the CPU-heavy step) by a few tasks. Such a scan
+    is redistributed round-robin; a large log, whose scan already has at
+    least ``min_partitions`` partitions, is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def messages(spark: SparkSession, base: str) -> DataFrame:
     """The raw message log: message_offset, topic_partition, message_key, message_value, broker_time."""
-    return read_table(spark, base, MESSAGES)
+    return spread(read_table(spark, base, MESSAGES))
 
 
 def registry(spark: SparkSession, base: str) -> DataFrame:

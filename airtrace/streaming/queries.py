@@ -48,6 +48,7 @@ from airtrace.schemas import (
     WINDOW_SLIDE,
 )
 from airtrace.sources import store
+from airtrace.sources.tables import spread
 
 READINGS_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -196,7 +197,7 @@ def start_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = ops.decode_messages(batch, keep=[*ARRIVAL_ORDER, "message_value"]).persist()
+        decoded = ops.decode_messages(spread(batch), keep=[*ARRIVAL_ORDER, "message_value"]).persist()
         try:
             kept = ops.store_defaults(ops.flag_anomalies(
                 decoded.filter(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()), rules))
