@@ -76,25 +76,31 @@ ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
 # --- sources ------------------------------------------------------------------
 
 def message_files(spark: SparkSession, path: str, glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, spread_partitions: int | None = None) -> DataFrame:
     """The message log as a stream of Parquet files with a fixed schema.
 
     Files are taken in arrival (modification-time) order; with
     ``max_files_per_trigger`` each micro-batch reads at most that many files.
+    A Parquet row group is read by one task, so archives of a few large
+    files can be spread round-robin over ``spread_partitions`` tasks before
+    the decode.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(path)
+    stream = reader.load(path)
+    return stream.repartition(spread_partitions) if spread_partitions else stream
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+                   max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """The message log read from a Kafka topic (needs the Kafka connector).
 
-    Lost offsets (expired segments) do not fail the query.
+    Lost offsets (expired segments) do not fail the query. ``min_partitions``
+    splits large offset ranges so a batch uses more tasks than the topic
+    has partitions.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -105,6 +111,8 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offse
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
     raw = reader.load()
     return raw.select(
         F.col("offset").alias("message_offset"),
