@@ -76,42 +76,55 @@ DEFAULT_LABELS = [
 MAX_RULE_ROWS = 10_000
 
 
-def _rule_rows(rules: DataFrame, rule_set: str, panel: str | None = None) -> list:
-    selected = rules.filter(F.col("rule_set") == rule_set)
-    if panel is not None:
-        selected = selected.filter(F.col("panel") == panel)
-    rows = selected.limit(MAX_RULE_ROWS + 1).collect()
+@dataclass(frozen=True)
+class RuleSet:
+    """All rules of a threshold_rules table, read to the driver once."""
+
+    anomaly: list[AnomalyRule]
+    bands: dict[str, tuple[str, list[BandStep]]]
+    labels: list[LabelRange]
+
+    def band_steps(self, panel: str) -> tuple[str, list[BandStep]]:
+        if panel not in self.bands:
+            raise ValueError(f"no band rules for panel {panel!r}")
+        return self.bands[panel]
+
+
+def load_rules(rules: DataFrame) -> RuleSet:
+    """Read a threshold_rules table (configuration, size-checked) into a RuleSet."""
+    rows = rules.limit(MAX_RULE_ROWS + 1).collect()
     if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"more than {MAX_RULE_ROWS} '{rule_set}' rules; not configuration")
-    return sorted(rows, key=lambda r: r["rule_id"])
+        raise ValueError(f"more than {MAX_RULE_ROWS} rule rows; not configuration")
+    rows = sorted(rows, key=lambda r: r["rule_id"])
+    anomaly, labels, bands = [], [], {}
+    for r in rows:
+        if r["rule_set"] == "anomaly":
+            if r["comparison"] not in (">", "<"):
+                raise ValueError(f"anomaly rule {r['rule_id']}: comparison {r['comparison']!r}")
+            anomaly.append(AnomalyRule(int(r["rule_id"]), r["metric"], r["comparison"], float(r["lower_value"])))
+        elif r["rule_set"] == "label":
+            labels.append(LabelRange(int(r["rule_id"]), float(r["lower_value"]), float(r["upper_value"]), r["label"]))
+        elif r["rule_set"] == "band":
+            lower = None if r["lower_value"] is None else float(r["lower_value"])
+            _, steps = bands.setdefault(r["panel"], (r["metric"], []))
+            steps.append(BandStep(lower, r["color"]))
+    return RuleSet(anomaly, bands, labels)
 
 
 def anomaly_rules_from(rules: DataFrame) -> list[AnomalyRule]:
     """The 'anomaly' rules of a threshold_rules table, by rule id."""
-    out = []
-    for r in _rule_rows(rules, "anomaly"):
-        if r["comparison"] not in (">", "<"):
-            raise ValueError(f"anomaly rule {r['rule_id']}: comparison {r['comparison']!r}")
-        out.append(AnomalyRule(int(r["rule_id"]), r["metric"], r["comparison"], float(r["lower_value"])))
-    return out
+    return load_rules(rules.filter(F.col("rule_set") == "anomaly")).anomaly
 
 
 def band_steps_from(rules: DataFrame, panel: str) -> tuple[str, list[BandStep]]:
     """(metric, steps) of a panel's 'band' rules."""
-    rows = _rule_rows(rules, "band", panel)
-    if not rows:
-        raise ValueError(f"no band rules for panel {panel!r}")
-    metric = rows[0]["metric"]
-    steps = [BandStep(None if r["lower_value"] is None else float(r["lower_value"]), r["color"]) for r in rows]
-    return metric, steps
+    selected = rules.filter((F.col("rule_set") == "band") & (F.col("panel") == panel))
+    return load_rules(selected).band_steps(panel)
 
 
 def label_ranges_from(rules: DataFrame) -> list[LabelRange]:
     """The 'label' ranges of a threshold_rules table, by rule id."""
-    return [
-        LabelRange(int(r["rule_id"]), float(r["lower_value"]), float(r["upper_value"]), r["label"])
-        for r in _rule_rows(rules, "label")
-    ]
+    return load_rules(rules.filter(F.col("rule_set") == "label")).labels
 
 
 def default_band_steps(panel: str) -> tuple[str, list[BandStep]]:

@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.functions.rules import band, band_steps_from, label_ranges_from, range_label as label_of
+from airtrace.functions.rules import RuleSet, band, band_steps_from, label_ranges_from, load_rules
+from airtrace.functions.rules import range_label as label_of
 from airtrace.operators.series import (
     SERIES_KEYS,
     as_utc,
@@ -199,19 +200,51 @@ STAT_PANELS = {
 }
 
 
+def stat_values(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The four stat panel values from one scan of the last hour.
+
+    Returns (panel, value) rows; a panel whose range holds no point has no row.
+    """
+    now = as_utc(now)
+    recent = F.col("event_time") >= F.lit(now - FIVE_MINUTES)
+    pts = _points(spark, base, ["temperature", "is_anomaly", "aqi"], now - HOUR, now)
+    row = pts.agg(
+        F.count("temperature").cast("double").alias("total_readings"),
+        F.coalesce(F.sum("is_anomaly"), F.lit(0)).cast("double").alias("total_anomalies"),
+        F.avg(F.when(recent, F.col("temperature"))).alias("current_temperature"),
+        F.avg(F.when(recent, F.col("aqi"))).alias("current_aqi"),
+        F.count(F.lit(1)).alias("hour_points"),
+        F.count(F.when(recent, 1)).alias("recent_points"),
+    )
+    panels = F.array(
+        F.struct(F.lit("total_readings").alias("panel"), F.col("total_readings").alias("value"),
+                 (F.col("hour_points") > 0).alias("present")),
+        F.struct(F.lit("total_anomalies").alias("panel"), F.col("total_anomalies").alias("value"),
+                 (F.col("hour_points") > 0).alias("present")),
+        F.struct(F.lit("current_temperature").alias("panel"), F.col("current_temperature").alias("value"),
+                 (F.col("recent_points") > 0).alias("present")),
+        F.struct(F.lit("current_aqi").alias("panel"), F.col("current_aqi").alias("value"),
+                 (F.col("recent_points") > 0).alias("present")),
+    )
+    return row.select(F.inline(panels)).filter("present").select("panel", "value")
+
+
+def _with_band_and_label(values: DataFrame, rules: RuleSet, panels: list[str]) -> DataFrame:
+    value = F.col("value")
+    band_expr = None
+    for panel in panels:
+        _, steps = rules.band_steps(panel)
+        cond = F.col("panel") == panel
+        band_expr = (F.when(cond, band(value, steps)) if band_expr is None
+                     else band_expr.when(cond, band(value, steps)))
+    label = F.when(F.col("panel") == "current_aqi", label_of(value, rules.labels))
+    return values.select("panel", "value", band_expr.alias("band"), label.alias("label"))
+
+
 def stat_panels(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The four stat panels with their colour bands and the air-quality label."""
-    rules = tables.threshold_rules(spark, base)
-    ranges = label_ranges_from(rules)
-    out = None
-    for panel, query in STAT_PANELS.items():
-        _, steps = band_steps_from(rules, panel)
-        value = F.col(panel).cast("double")
-        label = label_of(value, ranges) if panel == "current_aqi" else F.lit(None).cast("string")
-        row = query(spark, base, now).select(
-            F.lit(panel).alias("panel"), value.alias("value"), band(value, steps).alias("band"), label.alias("label"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    rules = load_rules(tables.threshold_rules(spark, base))
+    return _with_band_and_label(stat_values(spark, base, now), rules, list(STAT_PANELS))
 
 
 def threshold_band(spark: SparkSession, base: str, panel: str = "current_aqi") -> DataFrame:
@@ -250,35 +283,36 @@ def dashboard_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT
     Rows: (panel, result, sensor_id, location, time, value, band, label).
     Stat panels give one row each; series panels one row per series and
     bucket with its band; the anomalies panel one row per location and
-    window. Legends are ``series_legends`` and ``anomaly_legend``.
+    window. The rules are read once; the four stat values come from one
+    scan and all series panels share one downsampling pass. Legends are
+    ``series_legends`` and ``anomaly_legend``.
     """
-    rules = tables.threshold_rules(spark, base)
-    cols = ["panel", "result", "sensor_id", "location", "time", "value", "band", "label"]
-    stats = stat_panels(spark, base, now).select(
-        "panel", F.lit(None).cast("string").alias("result"), F.lit(None).cast("string").alias("sensor_id"),
-        F.lit(None).cast("string").alias("location"), F.lit(as_utc(now)).alias("time"), "value", "band", "label")
-    parts = [stats]
+    rules = load_rules(tables.threshold_rules(spark, base))
+    null_text = F.lit(None).cast("string")
+    stats = _with_band_and_label(stat_values(spark, base, now), rules, list(STAT_PANELS)).select(
+        "panel", null_text.alias("result"), null_text.alias("sensor_id"), null_text.alias("location"),
+        F.lit(as_utc(now)).alias("time"), "value", "band", "label")
+
+    lo, hi = resolve_range(now, start, stop)
+    fields = sorted({f for results, _ in SERIES_PANELS.values() for f in results.values()})
+    wide = downsample_many(_points(spark, base, fields, lo, hi), fields, every, hi)
+    pairs = []
     for panel, (results, _) in SERIES_PANELS.items():
-        _, steps = band_steps_from(rules, panel)
-        if panel == "particulate_series":
-            series = particulate_series(spark, base, now, start, stop, every)
-        else:
-            series = field_series(spark, base, results[None], now, start, stop, every).select(
-                F.lit(None).cast("string").alias("result"), "*")
-        parts.append(series.select(
-            F.lit(panel).alias("panel"), "result", "sensor_id", "location", "time", "value",
-            band(F.col("value"), steps).alias("band"), F.lit(None).cast("string").alias("label")))
-    _, steps = band_steps_from(rules, "anomalies_by_location")
-    anomalies = anomalies_by_location(spark, base, now, start, stop)
-    parts.append(anomalies.select(
-        F.lit("anomalies_by_location").alias("panel"), F.lit(None).cast("string").alias("result"),
-        F.lit(None).cast("string").alias("sensor_id"), "location", F.col("window_end").alias("time"),
-        F.col("anomaly_count").cast("double").alias("value"),
-        band(F.col("anomaly_count").cast("double"), steps).alias("band"), F.lit(None).cast("string").alias("label")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+        _, steps = rules.band_steps(panel)
+        for result, field in results.items():
+            v = F.col(field)
+            pairs.append(F.struct(F.lit(panel).alias("panel"), F.lit(result).cast("string").alias("result"),
+                                  v.alias("value"), band(v, steps).alias("band")))
+    series_rows = wide.select("sensor_id", "location", "time", F.inline(F.array(*pairs))).select(
+        "panel", "result", "sensor_id", "location", "time", "value", "band", null_text.alias("label"))
+
+    _, steps = rules.band_steps("anomalies_by_location")
+    count = F.col("anomaly_count").cast("double")
+    anomalies = anomalies_by_location(spark, base, now, start, stop).select(
+        F.lit("anomalies_by_location").alias("panel"), null_text.alias("result"), null_text.alias("sensor_id"),
+        "location", F.col("window_end").alias("time"), count.alias("value"), band(count, steps).alias("band"),
+        null_text.alias("label"))
+    return stats.unionByName(series_rows).unionByName(anomalies)
 
 
 def hourly_location_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -89,26 +89,24 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def anomaly_rule_hits(spark: SparkSession, base: str) -> DataFrame:
     """Per location and anomaly rule: readings breaking it and readings on its limit.
 
-    The rules are few; each reading is expanded once per rule inside the
-    partial aggregation, so only (location, rule) partial counts shuffle.
+    One aggregation per location computes two conditional counts per rule
+    (partial aggregation keeps the shuffle at one row per location and
+    task); the per-rule columns are then turned into (location, rule) rows.
     """
     rules = anomaly_rules_from(tables.threshold_rules(spark, base))
     readings = ops.timed_readings(tables.messages(spark, base), keep=["topic_partition", "message_offset"],
-                                  columns=["location", *METRICS])
+                                  columns=["location", *sorted({r.metric for r in rules})])
+    counts = []
+    for r in rules:
+        counts.append(F.count(F.when(rule_holds(r), 1)).alias(f"hits_{r.rule_id}"))
+        counts.append(F.count(F.when(F.col(r.metric) == F.lit(r.limit), 1)).alias(f"on_limit_{r.rule_id}"))
+    per_location = readings.groupBy("location").agg(*counts)
     per_rule = F.array(*[
-        F.struct(
-            F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-            F.lit(r.metric).alias("metric"),
-            F.coalesce(rule_holds(r), F.lit(False)).alias("hit"),
-            F.coalesce(F.col(r.metric) == F.lit(r.limit), F.lit(False)).alias("on_limit"),
-        )
+        F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.metric).alias("metric"),
+                 F.col(f"hits_{r.rule_id}").alias("hits"), F.col(f"on_limit_{r.rule_id}").alias("on_limit"))
         for r in rules
     ])
-    long = readings.select("location", F.inline(per_rule))
-    return long.groupBy("location", "rule_id", "metric").agg(
-        F.count(F.when(F.col("hit"), 1)).alias("hits"),
-        F.count(F.when(F.col("on_limit"), 1)).alias("on_limit"),
-    )
+    return per_location.select("location", F.inline(per_rule))
 
 
 def sensor_data_quality(spark: SparkSession, base: str) -> DataFrame:
