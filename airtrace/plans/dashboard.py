@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.functions.rules import RuleSet, band, band_steps_from, label_ranges_from, load_rules
@@ -315,6 +315,36 @@ def dashboard_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT
     return stats.unionByName(series_rows).unionByName(anomalies)
 
 
+def unhealthy_aqi_episodes(spark: SparkSession, base: str, label: str = "unhealthy") -> DataFrame:
+    """Per location, runs of consecutive windows whose mean AQI reaches a label's range.
+
+    The threshold is the lower end of the label's range in threshold_rules.
+    Windows end every 30 s; a run (gaps-and-islands: window number minus its
+    rank) is one episode, reported with its first window start, last window
+    end, number of windows, peak mean AQI and peak anomaly count. The rank is
+    taken per location over the resolved rollups, which hold one row per
+    window, so a partition's size is bounded by the time span, not the
+    number of readings.
+    """
+    ranges = [r for r in label_ranges_from(tables.threshold_rules(spark, base)) if r.label == label]
+    if not ranges:
+        raise ValueError(f"no label range named {label!r}")
+    threshold = min(r.lower for r in ranges)
+    rollups = resolve_rollups(tables.window_rollups(spark, base).select(
+        "location", "window_end", "avg_aqi", "anomaly_count", "batch_id"))
+    high = rollups.filter(F.col("avg_aqi") >= F.lit(threshold))
+    step = F.floor(F.unix_seconds("window_end") / F.lit(30))
+    rank = F.row_number().over(Window.partitionBy("location").orderBy("window_end"))
+    islands = high.withColumn("island", step - rank)
+    return islands.groupBy("location", "island").agg(
+        (F.min("window_end") - F.expr("INTERVAL 60 SECONDS")).alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("avg_aqi").alias("peak_avg_aqi"),
+        F.max("anomaly_count").alias("peak_anomaly_count"),
+    ).drop("island")
+
+
 def hourly_location_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per location and UTC hour: metric means, readings and anomaly share."""
     pts = resolve_points(tables.reading_points(spark, base))
@@ -465,3 +495,18 @@ SELECT location, date_trunc('hour', event_time) AS hour,
        sum(is_anomaly) / count(*) AS anomaly_share
 FROM ({_RESOLVED}) p GROUP BY ALL
 """
+
+UNHEALTHY_AQI_EPISODES_SQL = """
+WITH r AS (
+  SELECT * FROM window_rollups
+  QUALIFY row_number() OVER (PARTITION BY location, window_end ORDER BY batch_id DESC) = 1
+),
+h AS (
+  SELECT *, floor(epoch(window_end) / 30) - row_number() OVER (PARTITION BY location ORDER BY window_end) AS island
+  FROM r
+  WHERE avg_aqi >= (SELECT min(lower_value) FROM threshold_rules WHERE rule_set = 'label' AND label = 'unhealthy')
+)
+SELECT location, min(window_end) - INTERVAL 60 SECOND AS episode_start, max(window_end) AS episode_end,
+       count(*)::BIGINT AS windows, max(avg_aqi) AS peak_avg_aqi, max(anomaly_count) AS peak_anomaly_count
+FROM h GROUP BY location, island
+"""

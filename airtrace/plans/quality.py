@@ -146,6 +146,28 @@ def silent_sensors(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NO
     ).select("sensor_id", "location", "last_event_time")
 
 
+def sensor_daily_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor and UTC day: stored points, minutes with a point and the covered share.
+
+    A sensor reporting every few seconds covers all 1,440 minutes of a day;
+    gaps show outages. Points are counted once per (sensor_id, location,
+    event_time) whatever the number of stored versions; minutes are counted
+    with a two-step aggregation (minute, then day), both partially
+    aggregated, so a busy sensor spreads over its minutes.
+    """
+    points = tables.reading_points(spark, base).select("sensor_id", "location", "event_time").distinct()
+    per_minute = points.groupBy(
+        "sensor_id", F.to_date("event_time").alias("day"), F.date_trunc("minute", "event_time").alias("minute")
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    return per_minute.groupBy("sensor_id", "day").agg(
+        F.sum("n").cast("bigint").alias("readings"),
+        F.count(F.lit(1)).alias("active_minutes"),
+        (F.count(F.lit(1)) / F.lit(1440.0)).alias("coverage"),
+        F.min("first").alias("first_event_time"),
+        F.max("last").alias("last_event_time"),
+    )
+
+
 def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMARK,
                   bucket: str = "1 minute") -> DataFrame:
     """Readings that arrive after the watermark has passed their event time.
@@ -286,3 +308,15 @@ SELECT k.topic_partition, k.message_offset, k.sensor_id, k.location, k.event_tim
 FROM k CROSS JOIN r WHERE k.is_anomaly
 GROUP BY ALL
 """
+
+SENSOR_DAILY_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT sensor_id, location, event_time FROM reading_points),
+m AS (
+  SELECT sensor_id, CAST(event_time AS DATE) AS day, date_trunc('minute', event_time) AS minute,
+         count(*) AS n, min(event_time) AS first, max(event_time) AS last
+  FROM p GROUP BY ALL
+)
+SELECT sensor_id, day, sum(n)::BIGINT AS readings, count(*)::BIGINT AS active_minutes,
+       count(*) / 1440.0 AS coverage, min(first) AS first_event_time, max(last) AS last_event_time
+FROM m GROUP BY sensor_id, day
+"""
