@@ -12,7 +12,7 @@ sent, with nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.decode import is_json_object, parse_event_time, parse_reading
@@ -148,18 +148,30 @@ def ingest_readings(messages: DataFrame, rules: list[AnomalyRule] | None = None)
     return store_defaults(latest).select(*POINT_COLUMNS)
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Every distinct message ingest does not store, with the first reason.
+def reject_reason() -> Column:
+    """Why a decoded message is not stored (null when it is stored).
 
     'undecodable' (value is not one JSON object), 'no_sensor_id' (field null
     or absent), 'no_event_time' (timestamp missing or not ISO-8601).
     """
-    decoded = decode_messages(messages, keep=["topic_partition", "message_offset", "broker_time", "message_value"])
-    reason = (
+    return (
         F.when(~F.col("decodable"), F.lit("undecodable"))
         .when(F.col("sensor_id").isNull(), F.lit("no_sensor_id"))
         .when(F.col("event_time").isNull(), F.lit("no_event_time"))
     )
-    out = decoded.select("topic_partition", "message_offset", "broker_time", "message_value",
-                         reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return distinct_messages(out)
+
+
+def reject_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded messages that are not stored, with their reason and raw value."""
+    return decoded.select("topic_partition", "message_offset", "broker_time", "message_value",
+                          reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Every distinct message ingest does not store, with the first reason.
+
+    'undecodable' (value is not one JSON object), 'no_sensor_id' (field null
+    or absent), 'no_event_time' (timestamp missing or not ISO-8601).
+    """
+    decoded = decode_messages(messages, keep=["topic_partition", "message_offset", "broker_time", "message_value"])
+    return distinct_messages(reject_rows(decoded))

@@ -47,6 +47,7 @@ from airtrace.schemas import (
     WINDOW_LENGTH,
     WINDOW_SLIDE,
 )
+from airtrace.plans.jobs import ingest_job
 from airtrace.sources import store
 from airtrace.sources.tables import spread
 
@@ -165,8 +166,7 @@ class StreamPaths:
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, date_col: str, time_col: str) -> None:
     """Replace this batch's partitions of a (date, batch_id)-partitioned table."""
-    out = store.with_date(df, time_col, date_col).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    store.overwrite_partitions(out, path, [date_col, "batch_id"])
+    store.write_batch(df, path, batch_id, time_col, date_col)
 
 
 def _log_batch(spark: SparkSession, path: str, query: str, batch_id: int, counts: dict[str, int]) -> None:
@@ -196,47 +196,22 @@ def start_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
                  rules: list[AnomalyRule] | None = None, name: str = "ingest") -> StreamingQuery:
     """The raw-readings query: every valid reading stored, however late.
 
-    No watermark and no state: each batch is decoded once (persisted while
-    both outputs are written), its readings are appended to the readings
-    change log and its rejects to the rejects table, and the counts go to
-    the batch log. Readers resolve the change log with ``read_readings``.
+    No watermark and no state: each batch goes through ``ingest_job``
+    (decoded once, readings to the readings change log, rejects to the
+    rejects table) and its counts go to the batch log. Readers resolve the
+    change log with ``read_readings``.
     """
     trigger = READINGS_TRIGGER if trigger is None else trigger
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = ops.decode_messages(spread(batch), keep=[*ARRIVAL_ORDER, "message_value"]).persist()
-        try:
-            kept = ops.store_defaults(ops.flag_anomalies(
-                decoded.filter(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()), rules))
-            readings = kept.select(*POINT_COLUMNS, *ARRIVAL_ORDER)
-            points = Observation(f"{name}_points")
-            _write_batch(readings.observe(points, F.count(F.lit(1)).alias("points")), paths.readings,
-                         batch_id, "event_date", "event_time")
-            rejected = _reject_rows(decoded)
-            rejects = Observation(f"{name}_rejects")
-            _write_batch(rejected.observe(rejects, F.count(F.lit(1)).alias("rejects")), paths.rejects,
-                         batch_id, "broker_date", "broker_time")
-            _log_batch(spark, paths.batch_log, name, batch_id,
-                       {"points": points.get["points"], "rejects": rejects.get["rejects"]})
-        finally:
-            decoded.unpersist()
+        counts = ingest_job(batch.sparkSession, spread(batch), paths.readings, paths.rejects, batch_id, rules)
+        _log_batch(batch.sparkSession, paths.batch_log, name, batch_id, counts)
 
     writer = messages.writeStream.queryName(name).foreachBatch(write).option(
         "checkpointLocation", paths.checkpoint(name))
     return _trigger(writer, trigger).start()
 
 
-def _reject_rows(decoded: DataFrame) -> DataFrame:
-    reason = (
-        F.when(~F.col("decodable"), F.lit("undecodable"))
-        .when(F.col("sensor_id").isNull(), F.lit("no_sensor_id"))
-        .when(F.col("event_time").isNull(), F.lit("no_event_time"))
-    )
-    return decoded.select("topic_partition", "message_offset", "broker_time", "message_value",
-                          reason.alias("reason")).filter(F.col("reason").isNotNull())
-
-
 def read_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The stored readings: latest message per point by (broker_time, partition, offset)."""
     log = _read(spark, paths.readings, READINGS_LOG_SCHEMA)
@@ -370,7 +345,7 @@ def start_rejects(messages: DataFrame, paths: StreamPaths, trigger: dict | None
                   name: str = "rejects") -> StreamingQuery:
     """Messages the ingest stream cannot store, with their reason, as they arrive."""
     trigger = READINGS_TRIGGER if trigger is None else trigger
-    rejected = _reject_rows(ops.decode_messages(messages, keep=[*ARRIVAL_ORDER, "message_value"]))
+    rejected = ops.reject_rows(ops.decode_messages(messages, keep=[*ARRIVAL_ORDER, "message_value"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, paths.rejects, batch_id, "broker_date", "broker_time")

@@ -112,3 +112,24 @@ def test_rollup_lines_cover_every_window(spark, data_root):
     assert len(lines) == store.compact_window_rollups(spark, base).count()
     assert all(r["line"].startswith("sensor_aggregation") and " reading_count=" not in r["line"] for r in lines)
     assert all("reading_count=" in r["line"] and r["line"].rsplit(" ", 1)[1].isdigit() for r in lines)
+
+
+def test_ingest_and_rollup_jobs_are_rerun_safe(spark, data_root, tmp_path):
+    from airtrace.operators.latest import latest_per_key
+    from airtrace.plans import jobs
+    from airtrace.schemas import ARRIVAL_ORDER, POINT_COLUMNS, POINT_KEY
+
+    base = f"{data_root}/odd"
+    messages = spark.read.parquet(f"{base}/sensor_messages.parquet")
+    readings, rejects, rollups = (str(tmp_path / n) for n in ["readings", "rejects", "rollups"])
+    first = jobs.ingest_job(spark, messages, readings, rejects, batch_id=3)
+    again = jobs.ingest_job(spark, messages, readings, rejects, batch_id=3)
+    assert first == again and first["points"] > 0 and first["rejects"] > 0
+    stored = latest_per_key(spark.read.parquet(readings), POINT_KEY, ARRIVAL_ORDER).select(*POINT_COLUMNS)
+    expected = ingest_plans.ingest_readings(spark, base)
+    ok, why = rows_match([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, why
+    assert {p.name for p in (tmp_path / "readings").iterdir() if p.name.startswith("event_date=")}
+    n = jobs.rollup_job(spark, messages, rollups, batch_id=1)
+    assert n == jobs.rollup_job(spark, messages, rollups, batch_id=1)
+    assert spark.read.parquet(rollups).count() == n
