@@ -187,7 +187,12 @@ def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMAR
     order = [F.col(c) for c in ARRIVAL_ORDER]
     within = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     arrival = arrival.withColumn("__within", F.max("event_time").over(within))
-    bucket_max = arrival.groupBy("__bucket").agg(F.max("event_time").alias("__bucket_max"))
+    # Maxima per bucket from the windowed rows (the running maximum never
+    # exceeds the bucket's maximum, so including it changes nothing): both
+    # uses of ``arrival`` then share one plan up to the bucket shuffle, which
+    # Spark reuses, and the log is decoded once.
+    bucket_max = arrival.groupBy("__bucket").agg(
+        F.max(F.greatest("event_time", "__within")).alias("__bucket_max"))
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("__bucket", F.max("__bucket_max").over(earlier).alias("__before"))
     with_prefix = arrival.join(prefix, "__bucket", "left")
