@@ -105,6 +105,32 @@ def compact_store(spark: SparkSession, source: str, target: str, now: dt.datetim
     store.write_new_table(store.with_date(result, "event_time", EVENT_DATE), target, [EVENT_DATE])
 
 
+def compact_partitions(spark: SparkSession, source: str, target: str, dates: list) -> None:
+    """Compact the given date partitions of a store into ``target``.
+
+    A point's key contains its time, so versions of a point never cross a
+    date: each date partition is resolved on its own. Only the listed
+    partitions are read (partition filter) and written (dynamic overwrite),
+    so a daily job can compact the dates that received writes.
+    """
+    if not dates:
+        return
+    current = read_store(spark, source).filter(F.col(EVENT_DATE).isin(list(dates)))
+    result = resolve_points(current.drop(EVENT_DATE)).select(*STORED_POINT_COLUMNS)
+    store.overwrite_partitions(store.with_date(result, "event_time", EVENT_DATE), target, [EVENT_DATE])
+
+
+def compact_rollup_log(spark: SparkSession, source: str, target: str) -> None:
+    """Rewrite a rollup change log as its final statistics, one row per window.
+
+    The log is partitioned by window date (and batch); the result is written
+    as a new table partitioned by window date.
+    """
+    log = spark.read.parquet(source)
+    final = resolve_rollups(log).select(*STORED_ROLLUP_COLUMNS)
+    store.write_new_table(store.with_date(final, "window_end", WINDOW_DATE), target, [WINDOW_DATE])
+
+
 def expire_store_partition(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW,
                            keep: dt.timedelta = RETENTION) -> None:
     """Rewrite only the date partition that straddles the retention cutoff.

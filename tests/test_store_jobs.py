@@ -133,3 +133,42 @@ def test_ingest_and_rollup_jobs_are_rerun_safe(spark, data_root, tmp_path):
     n = jobs.rollup_job(spark, messages, rollups, batch_id=1)
     assert n == jobs.rollup_job(spark, messages, rollups, batch_id=1)
     assert spark.read.parquet(rollups).count() == n
+
+
+def test_compact_partitions_reads_only_listed_dates(spark, data_root, tmp_path):
+    base = f"{data_root}/odd"
+    source, target = str(tmp_path / "store"), str(tmp_path / "compacted")
+    stored(spark, base, source)
+    day = dt.date(2024, 5, 13)
+    store.compact_partitions(spark, source, target, [day])
+    got = spark.read.parquet(target)
+    assert {r["event_date"] for r in got.select("event_date").distinct().collect()} == {day}
+    expected = store.compact_reading_points(spark, base).filter(F.to_date("event_time") == F.lit(day))
+    ok, why = rows_match([tuple(r) for r in got.drop("event_date").collect()],
+                         [tuple(r) for r in expected.select(*got.drop("event_date").columns).collect()])
+    assert ok, why
+
+
+def test_compact_rollup_log(spark, data_root, tmp_path):
+    from airtrace.plans import jobs
+
+    base = f"{data_root}/sf0.001"
+    messages = spark.read.parquet(f"{base}/sensor_messages.parquet")
+    log, target = str(tmp_path / "log"), str(tmp_path / "final")
+    jobs.rollup_job(spark, messages, log, batch_id=1)
+    jobs.rollup_job(spark, messages.limit(0), log, batch_id=2)
+    store.compact_rollup_log(spark, log, target)
+    assert spark.read.parquet(target).count() == ingest_plans.rollup_window_stats(spark, base).count()
+
+
+def test_range_reads_only_touched_date_partitions(spark, data_root, tmp_path):
+    from airtrace.operators import series as ops
+
+    path = str(tmp_path / "store")
+    stored(spark, f"{data_root}/sf0.001", path)
+    start = dt.datetime(2024, 5, 13, 23, tzinfo=dt.timezone.utc)
+    stop = dt.datetime(2024, 5, 14, tzinfo=dt.timezone.utc)
+    df = ops.time_range(spark.read.parquet(path), start, stop, date_col="event_date")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "event_date" in partition_filters and "2024-05-13" in partition_filters
