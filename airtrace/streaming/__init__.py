@@ -1 +1 @@
-"""streaming package."""
+"""Structured Streaming sources, the streaming queries and the telemetry job."""
