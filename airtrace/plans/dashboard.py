@@ -488,7 +488,7 @@ FROM v
 """
 
 HOURLY_LOCATION_PROFILE_SQL = f"""
-SELECT location, date_trunc('hour', event_time) AS hour,
+SELECT location, timezone('UTC', date_trunc('hour', timezone('UTC', event_time))) AS hour,
        avg(temperature) AS mean_temperature, avg(humidity) AS mean_humidity, avg(co2_ppm) AS mean_co2_ppm,
        avg(pm2_5) AS mean_pm2_5, avg(pm10) AS mean_pm10, avg(aqi) AS mean_aqi,
        count(*)::BIGINT AS readings, sum(is_anomaly)::BIGINT AS anomalies,

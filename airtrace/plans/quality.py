@@ -317,7 +317,8 @@ GROUP BY ALL
 SENSOR_DAILY_COVERAGE_SQL = """
 WITH p AS (SELECT DISTINCT sensor_id, location, event_time FROM reading_points),
 m AS (
-  SELECT sensor_id, CAST(event_time AS DATE) AS day, date_trunc('minute', event_time) AS minute,
+  SELECT sensor_id, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         date_trunc('minute', timezone('UTC', event_time)) AS minute,
          count(*) AS n, min(event_time) AS first, max(event_time) AS last
   FROM p GROUP BY ALL
 )
