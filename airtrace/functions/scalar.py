@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Simplified air-quality index: a straight line through PM2.5 35.4 -> 150,
 # capped at 500, rounded to one decimal.
-AQI_PM25_REFERENCE = 35.4
-AQI_AT_REFERENCE = 150.0
+AQI_LINE_PM25 = 35.4
+AQI_LINE_VALUE = 150.0
 AQI_CAP = 500.0
 
 
@@ -24,7 +24,7 @@ def _keep_nan(value: Column, result: Column) -> Column:
 
 def derive_aqi(pm2_5: Column) -> Column:
     """round(min(500, pm2_5 / 35.4 * 150), 1); null stays null, NaN stays NaN."""
-    line = pm2_5 / F.lit(AQI_PM25_REFERENCE) * F.lit(AQI_AT_REFERENCE)
+    line = pm2_5 / F.lit(AQI_LINE_PM25) * F.lit(AQI_LINE_VALUE)
     return _keep_nan(pm2_5, F.round(F.least(F.lit(AQI_CAP), line), 1))
 
 
