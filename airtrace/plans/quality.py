@@ -11,7 +11,7 @@ from airtrace.functions.rules import anomaly_rules_from, rule_holds
 from airtrace.operators import ingest as ops
 from airtrace.operators.registry import attach_registry as attach
 from airtrace.operators.series import as_utc
-from airtrace.schemas import ARRIVAL_ORDER, DEFAULT_NOW, METRICS
+from airtrace.schemas import DEFAULT_NOW, METRICS
 from airtrace.plans.ingest import DECODED_MESSAGES_SQL, KEPT_READINGS_SQL
 from airtrace.sources import tables
 
@@ -169,37 +169,74 @@ def sensor_daily_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMARK,
-                  bucket: str = "1 minute") -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Readings that arrive after the watermark has passed their event time.
 
     In arrival order (broker_time, topic_partition, message_offset), a
     reading's high water is the greatest event time among strictly earlier
     readings; it is late when ``event_time < high_water - delay``.
 
-    The running maximum is computed without a global sort: readings are
-    grouped into arrival buckets (``bucket`` of broker time); each bucket
-    computes its running maximum in its own task, and the maximum of all
-    earlier buckets comes from a prefix maximum over the per-bucket maxima,
-    a table with one row per bucket.
+    The running maximum needs no global sort: the readings are range
+    partitioned on the full arrival key (sampled boundaries split even a
+    single busy minute across tasks), each range computes its running maximum
+    in one vectorized pass, and the maximum of all earlier ranges comes from
+    a table with one row per range, joined back by broadcast.
     """
     readings = ops.timed_readings(tables.messages(spark, base), columns=["sensor_id", "event_time"])
-    arrival = readings.withColumn("__bucket", F.window("broker_time", bucket).start)
-    order = [F.col(c) for c in ARRIVAL_ORDER]
-    within = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    arrival = arrival.withColumn("__within", F.max("event_time").over(within))
-    # Maxima per bucket from the windowed rows (the running maximum never
-    # exceeds the bucket's maximum, so including it changes nothing): both
-    # uses of ``arrival`` then share one plan up to the bucket shuffle, which
-    # Spark reuses, and the log is decoded once.
-    bucket_max = arrival.groupBy("__bucket").agg(
-        F.max(F.greatest("event_time", "__within")).alias("__bucket_max"))
-    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = bucket_max.select("__bucket", F.max("__bucket_max").over(earlier).alias("__before"))
-    with_prefix = arrival.join(prefix, "__bucket", "left")
-    high = F.greatest(F.col("__within"), F.col("__before"))
+    n = partitions or max(2, spark.sparkContext.defaultParallelism * 2)
+    keyed = readings.select(
+        "topic_partition", "message_offset", "broker_time", "sensor_id", "event_time",
+        F.unix_micros("event_time").alias("__event_us"), F.unix_micros("broker_time").alias("__arrival_us"))
+    ranged = keyed.repartitionByRange(n, "__arrival_us", "topic_partition", "message_offset").sortWithinPartitions(
+        "__arrival_us", "topic_partition", "message_offset")
+    schema = (
+        "topic_partition int, message_offset bigint, broker_time timestamp, sensor_id string, "
+        "event_time timestamp, __event_us bigint, __arrival_us bigint, __within_us bigint, "
+        "__start_us bigint, __start_partition int, __start_offset bigint"
+    )
+
+    # Defined here so that it is shipped to the Python workers by value and
+    # needs nothing from this package there.
+    def running_max_of_earlier(batches):
+        """Per range partition, in arrival order: greatest event time of earlier rows.
+
+        Rows arrive sorted; ``__event_us`` is the event time in epoch
+        microseconds. Adds ``__within_us`` (null for the partition's first row)
+        and the partition's first arrival key, which orders the partitions
+        without relying on task numbering.
+        """
+        import numpy as np
+        import pandas as pd
+
+        carry = None
+        first = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            running = np.maximum.accumulate(pdf["__event_us"].to_numpy(dtype="int64"))
+            if carry is not None:
+                running = np.maximum(running, carry)
+            before = pd.array([carry, *running[:-1]], dtype="Int64")
+            carry = int(running[-1])
+            if first is None:
+                first = pdf.iloc[0]
+            yield pdf.assign(
+                __within_us=before,
+                __start_us=int(first["__arrival_us"]),
+                __start_partition=int(first["topic_partition"]),
+                __start_offset=int(first["message_offset"]),
+            )
+
+    running = ranged.mapInPandas(running_max_of_earlier, schema)
+    start = ["__start_us", "__start_partition", "__start_offset"]
+    range_max = running.groupBy(*start).agg(F.max("event_time").alias("__range_max"))
+    earlier = Window.orderBy(*start).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = range_max.select(*start, F.max("__range_max").over(earlier).alias("__before"))
+    joined = running.join(F.broadcast(prefix), start, "left")
+    high = F.greatest(F.timestamp_micros(F.col("__within_us")), F.col("__before"))
     lag = (F.unix_micros(high) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
     return (
-        with_prefix.withColumn("high_water", high)
+        joined.withColumn("high_water", high)
         .filter(F.col("event_time") < F.col("high_water") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
         .select("topic_partition", "message_offset", "sensor_id", "event_time", "broker_time", "high_water",
                 lag.alias("lag_seconds"))

@@ -75,3 +75,36 @@ def test_dashboard_refresh_holds_every_panel(spark, data_root):
     ok, why = rows_match([tuple(r) for r in anomalies.collect()],
                          [tuple(r) for r in dashboard.anomalies_by_location(spark, base).collect()])
     assert ok, why
+
+
+def test_late_readings_with_a_hot_broker_second(spark, tmp_path):
+    """Most messages share one broker time; the result still matches brute force."""
+    import datetime as dt
+    import json
+    import random
+
+    from airtrace.plans import quality
+    from airtrace.schemas import MESSAGE_SCHEMA
+
+    rng = random.Random(7)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        hot = i < 400
+        broker = t0 + dt.timedelta(seconds=600 if hot else rng.randint(0, 1200))
+        event = broker - dt.timedelta(seconds=rng.randint(-60, 600))
+        value = {"sensor_id": f"s{i % 5}", "location": "x", "timestamp": event.isoformat(), "temperature": 1.0}
+        rows.append((i, rng.randint(0, 3), b"k", json.dumps(value).encode(), broker))
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/sensor_messages.parquet")
+    got = {(r["topic_partition"], r["message_offset"]): r["lag_seconds"]
+           for r in quality.late_readings(spark, folder, partitions=7).collect()}
+
+    ordered = sorted(rows, key=lambda r: (r[4], r[1], r[0]))
+    expected, high = {}, None
+    for offset, partition, _, value, _ in ordered:
+        event = dt.datetime.fromisoformat(json.loads(value)["timestamp"])
+        if high is not None and event < high - dt.timedelta(minutes=2):
+            expected[(partition, offset)] = (high - event).total_seconds()
+        high = event if high is None else max(high, event)
+    assert got == expected
