@@ -58,6 +58,7 @@ def test_base_message_decodes(spark):
 
 
 def test_undecodable_values_give_all_null_fields(spark):
+    # Deliberately corrupted values, made up for the test.
     values = ['{"sensor_id": "a", "temp', "plain text", "[" + with_change() + "]", "", None, "123", '"str"']
     rows = decoded_rows(spark, values)
     for r in rows.values():
@@ -66,6 +67,7 @@ def test_undecodable_values_give_all_null_fields(spark):
 
 
 def test_field_types_are_permissive(spark):
+    # Made-up messages with mistyped and special field values.
     values = [
         '{"sensor_id": 7, "temperature": "21.5", "aqi": 3}',
         '{"sensor_id": "a", "temperature": "NaN", "humidity": NaN, "aqi": -Infinity, "pm10": "Infinity"}',
@@ -134,6 +136,7 @@ def test_epoch_number_time_is_rejected(spark):
 
 
 def test_rejects_carry_the_first_reason(spark):
+    # Made-up messages: corrupted text, missing id, bad time, and one valid reading.
     values = ["oops", with_change(sensor_id=None), with_change(sensor_id=_DROP), with_change(timestamp="junk"),
               with_change()]
     df = ingest.rejected_messages(messages(spark, values))

@@ -16,7 +16,7 @@ NUMBER_FIELDS = ["latitude", "longitude", "temperature", "humidity", "co2_ppm",
 STRING_FIELDS = ["sensor_id", "location", "timestamp"]
 MISSING = object()
 
-# Values a field may take in a message, including mistyped and special ones.
+# Values a field may take in a made-up message, including mistyped and special ones.
 field_values = st.one_of(
     st.just(MISSING), st.none(), st.integers(-10**6, 10**6),
     st.floats(allow_nan=False, allow_infinity=False, width=32).map(float),

@@ -78,7 +78,10 @@ def test_dashboard_refresh_holds_every_panel(spark, data_root):
 
 
 def test_late_readings_with_a_hot_broker_second(spark, tmp_path):
-    """Most messages share one broker time; the result still matches brute force."""
+    """Most messages share one broker time; the result still matches brute force.
+
+    The messages are made up for the test.
+    """
     import datetime as dt
     import json
     import random
