@@ -191,8 +191,9 @@ def merge_batch_job(spark: SparkSession, messages: DataFrame, store_path: str, t
 
     The touched dates are few (bounded by the batch's time span) and are read
     to the driver to prune the store scan; the merged partitions are written
-    to ``target_path`` with dynamic partition overwrite, so each partition is
-    replaced whole.
+    to ``target_path`` (which may be the store itself) with dynamic partition
+    overwrite, so each partition is replaced whole and the others are left
+    as they are.
     """
     batch = store.with_date(store_defaults(timed_readings(messages, dedupe=False)), "event_time", EVENT_DATE)
     dates = [r[0] for r in batch.select(EVENT_DATE).distinct().limit(max_dates + 1).collect()]
@@ -201,8 +202,13 @@ def merge_batch_job(spark: SparkSession, messages: DataFrame, store_path: str, t
     if not dates:
         return
     existing = read_store(spark, store_path).filter(F.col(EVENT_DATE).isin(dates))
-    merged = merge_points(existing.drop(EVENT_DATE), batch.drop(EVENT_DATE))
-    store.overwrite_partitions(store.with_date(merged, "event_time", EVENT_DATE), target_path, [EVENT_DATE])
+    merged = store.with_date(merge_points(existing.drop(EVENT_DATE), batch.drop(EVENT_DATE)), "event_time",
+                             EVENT_DATE)
+    if target_path.rstrip("/") == store_path.rstrip("/"):
+        # A table cannot be overwritten by a job that reads it: materialize the
+        # merged partitions in the shared checkpoint folder first.
+        merged = merged.checkpoint(eager=True)
+    store.overwrite_partitions(merged, target_path, [EVENT_DATE])
 
 
 # --- exports ----------------------------------------------------------------

@@ -172,3 +172,20 @@ def test_range_reads_only_touched_date_partitions(spark, data_root, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "event_date" in partition_filters and "2024-05-13" in partition_filters
+
+
+def test_merge_batch_job_in_place(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    path = str(tmp_path / "store")
+    stored(spark, base, path)
+    before_dates = {r[0] for r in spark.read.parquet(path).select("event_date").distinct().collect()}
+    messages = spark.read.parquet(f"{base}/sensor_messages.parquet")
+    store.merge_batch_job(spark, messages, path, path)
+    after = spark.read.parquet(path)
+    keys = [tuple(r) for r in after.select("sensor_id", "location", "event_time").collect()]
+    touched = {r[0] for r in ingest_plans.ingest_readings(spark, base).select(
+        F.to_date("event_time")).distinct().collect()}
+    untouched = before_dates - touched
+    assert untouched <= {r[0] for r in after.select("event_date").distinct().collect()}
+    merged_touched = after.filter(F.col("event_date").isin(list(touched)))
+    assert merged_touched.count() == len({k for k in keys if k[2].date() in touched})
