@@ -82,3 +82,14 @@ def _canonical(s: Column, n: Column, zone_len: Column, text: Column) -> Column:
     stamp = F.when(n <= 10, F.concat(date, F.lit("T00:00:00Z"))).otherwise(
         F.concat(date, F.lit("T"), hhmm, F.when(rest == "", F.lit(":00")).otherwise(rest), zone))
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(stamp))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """An instant truncated to a multiple of ``seconds`` since the epoch (UTC hours, minutes)."""
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)) * F.lit(step))

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtrace.functions.decode import utc_floor
 from airtrace.functions.rules import RuleSet, band, band_steps_from, label_ranges_from, load_rules
 from airtrace.functions.rules import range_label as label_of
 from airtrace.operators.series import (
@@ -348,7 +349,7 @@ def unhealthy_aqi_episodes(spark: SparkSession, base: str, label: str = "unhealt
 def hourly_location_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per location and UTC hour: metric means, readings and anomaly share."""
     pts = resolve_points(tables.reading_points(spark, base))
-    agg = pts.groupBy("location", F.date_trunc("hour", F.col("event_time")).alias("hour")).agg(
+    agg = pts.groupBy("location", utc_floor(F.col("event_time"), 3600).alias("hour")).agg(
         *[F.avg(m).alias(f"mean_{m}") for m in METRICS],
         F.count(F.lit(1)).alias("readings"),
         F.sum("is_anomaly").cast("bigint").alias("anomalies"),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtrace.functions.decode import utc_date, utc_floor
 from airtrace.functions.rules import anomaly_rules_from, rule_holds
 from airtrace.operators import ingest as ops
 from airtrace.operators.registry import attach_registry as attach
@@ -156,9 +157,8 @@ def sensor_daily_coverage(spark: SparkSession, base: str) -> DataFrame:
     aggregated, so a busy sensor spreads over its minutes.
     """
     points = tables.reading_points(spark, base).select("sensor_id", "location", "event_time").distinct()
-    per_minute = points.groupBy(
-        "sensor_id", F.to_date("event_time").alias("day"), F.date_trunc("minute", "event_time").alias("minute")
-    ).agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    t = F.col("event_time")
+    per_minute = points.groupBy("sensor_id", utc_date(t).alias("day"), utc_floor(t, 60).alias("minute")).agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     return per_minute.groupBy("sensor_id", "day").agg(
         F.sum("n").cast("bigint").alias("readings"),
         F.count(F.lit(1)).alias("active_minutes"),

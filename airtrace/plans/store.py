@@ -282,12 +282,14 @@ def encode_points(points: DataFrame) -> DataFrame:
         v = F.col(c)
         return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).alias(c)
 
-    stamp = F.date_format(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    body = F.struct(F.col("sensor_id"), F.col("location"), stamp.alias("timestamp"), *[finite(m) for m in METRICS])
+    body = F.struct(F.col("sensor_id"), F.col("location"), F.col("event_time").alias("timestamp"),
+                    *[finite(m) for m in METRICS])
+    options = {"ignoreNullFields": "false", "timeZone": "UTC",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
     return points.select(
         "sensor_id", "location", "event_time",
         F.encode(F.col("sensor_id"), "UTF-8").alias("message_key"),
-        F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("message_value"),
+        F.encode(F.to_json(body, options), "UTF-8").alias("message_value"),
     )
 
 

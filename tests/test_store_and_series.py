@@ -211,3 +211,21 @@ def test_no_python_udfs_in_plans(spark, data_root):
                dashboard.series_legends(spark, base), store.export_line_protocol(spark, base)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dates_and_encoding_ignore_session_time_zone(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    results = []
+    for tz in ["UTC", "Asia/Kolkata"]:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            encoded = sorted(bytes(r["message_value"]) for r in store.encode_messages(spark, base).collect())
+            days = sorted(tuple(r) for r in store.compact_reading_points(spark, base).select(
+                "sensor_id", "event_time").transform(
+                lambda d: __import__("airtrace.sources.store", fromlist=["with_date"]).with_date(
+                    d, "event_time", "event_date")).select("sensor_id", F.col("event_date").cast("string")).collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        results.append((encoded, days))
+    assert results[0] == results[1]
+    assert b'+00:00"' in results[0][0][0]
