@@ -13,6 +13,7 @@ from airtrace.operators import series as ops
 from airtrace.plans import dashboard, store
 from airtrace.plans import ingest as ingest_plans
 from airtrace.schemas import MESSAGE_SCHEMA, POINT_SCHEMA
+from airtrace.sources.store import with_date
 from conftest import rows_match
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -220,10 +221,9 @@ def test_dates_and_encoding_ignore_session_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", tz)
         try:
             encoded = sorted(bytes(r["message_value"]) for r in store.encode_messages(spark, base).collect())
-            days = sorted(tuple(r) for r in store.compact_reading_points(spark, base).select(
-                "sensor_id", "event_time").transform(
-                lambda d: __import__("airtrace.sources.store", fromlist=["with_date"]).with_date(
-                    d, "event_time", "event_date")).select("sensor_id", F.col("event_date").cast("string")).collect())
+            points = store.compact_reading_points(spark, base).select("sensor_id", "event_time")
+            dated = with_date(points, "event_time", "event_date")
+            days = sorted(tuple(r) for r in dated.select("sensor_id", F.col("event_date").cast("string")).collect())
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         results.append((encoded, days))
