@@ -229,3 +229,24 @@ def test_dates_and_encoding_ignore_session_time_zone(spark, data_root):
         results.append((encoded, days))
     assert results[0] == results[1]
     assert b'+00:00"' in results[0][0][0]
+
+
+def test_regroup_merges_all_series(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    current = store.compact_reading_points(spark, base)
+    total = ops.series_count(current, "temperature", keys=[]).first()["point_count"]
+    assert total == current.count()
+    per_series = ops.series_count(current, "temperature").agg(F.sum("point_count")).first()[0]
+    assert per_series == total
+
+
+def test_named_results_equal_the_single_scan_panel(spark, data_root):
+    base = f"{data_root}/odd"
+    start, stop = ops.resolve_range(None, None, None)
+    every = dt.timedelta(seconds=30)
+    pts = ops.points_in_range(spark.read.parquet(f"{base}/reading_points.parquet"), start, stop)
+    separate = ops.named_results({"PM2.5": ops.downsample(pts, "pm2_5", every, stop),
+                                  "PM10": ops.downsample(pts, "pm10", every, stop)})
+    ok, why = rows_match([tuple(r) for r in separate.collect()],
+                         [tuple(r) for r in dashboard.particulate_series(spark, base).collect()])
+    assert ok, why
