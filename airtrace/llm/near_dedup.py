@@ -7,9 +7,11 @@ the similarity of a pair by counting equal bits, corrected for bits that are
 equal by chance; what could pass is confirmed on the full shingle sets.
 
 No bucket is expanded into all its pairs. First each member is compared with
-the bucket's smallest one. Most of a large group is then connected, and only
-members that are still in different components are compared with each other,
-which completes the result: a pair within one component would add nothing.
+the bucket's hub, the member that shares most buckets with others; in a group
+of copies that were each changed a little, this is the original or close to it.
+Most of a large group is then connected, and only members that are still in
+different components are compared with each other, which completes the result:
+a pair within one component would add nothing.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from airtrace.llm.shingles import MinHash, WordNumbers, shingle_set
 
 #: 64 bands of 6 minima miss a pair with a similarity of 0.8 once in 3e8 times.
 BANDS, ROWS = 64, 6
-#: An estimate from 384 two-bit values has a standard deviation of 0.03 at most.
-ESTIMATE_MARGIN = 0.18
+#: An estimate from 384 two-bit values has a standard deviation of 0.025 near 0.8, one from 2048 values 0.011.
+COARSE, COARSE_MARGIN = BANDS * ROWS, 0.14
+FINE, FINE_MARGIN = 2048, 0.055
 
 
 def near_duplicates(
@@ -53,19 +56,21 @@ def near_duplicates(
     heads = sketches.join(classes.select("same", F.col("node").alias("id")), ["same", "id"], "left_semi").dropDuplicates(["id"])
 
     keys = heads.select("id", F.explode("bands").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
-    members = written(keys.join(shared.drop("last"), "bucket"), "bucket-members")
-    wanted = members.select("id").distinct()
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = written(keys.join(shared, "bucket"), "bucket-members")
+    wanted = written(members.groupBy("id").agg(F.sum("size").alias("met")), "bucket-documents")
+    hubs = members.join(wanted, "id").groupBy("bucket").agg(
+        F.max(F.struct("met", -F.col("id"))).getField("col2").alias("hub"))
+    stars = written(members.join(written(hubs, "hubs"), "bucket").select((-F.col("hub")).alias("a"), F.col("id").alias("b"))
+                    .filter("a <> b").distinct(), "stars")
     sets = written(
-        rows.join(wanted, "id").join(heads.select("id", "same"), "id")
-        .mapInPandas(_set_maker(shingle_words), "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
-    bits = written(heads.join(wanted, "id").select("id", "n", "bits"), "low-bits")
+        rows.join(wanted.select("id"), "id").join(heads.select("id", "same"), "id")
+        .mapInPandas(_set_maker(shingle_words), "id long, shingles array<long>, fine array<long>").dropDuplicates(["id"]), "shingle-sets")
+    bits = written(heads.join(sets.select("id", "fine"), "id").select("id", "n", "bits", "fine", "bands"), "low-bits")
 
-    links = _confirmed(_likely(members.select(F.col("hub").alias("a"), F.col("id").alias("b")), bits, percent, True),
-                       sets, percent)
+    links = _confirmed(_likeliest(stars, bits, percent), sets, percent)
     parts = connected_components(links)
-    apart = _across(members, parts)
-    more = _confirmed(_likely(apart, bits, percent, False), sets, percent)
+    more = _confirmed(_across(members, parts, bits, percent), sets, percent)
     parts = connected_components(links.unionByName(more)) if not more.isEmpty() else parts
 
     found = written(classes.join(parts, "node", "left").select(
@@ -100,37 +105,44 @@ def _sketcher(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
 
 def _set_maker(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = WordNumbers()
+        numbers, hashes = WordNumbers(), MinHash(FINE, 1, seed=8)
         for batch in batches:
             sets = [shingle_set(text, size, numbers) for text in batch["text"]]
             own = [set_key(x) == bytes(y) for x, y in zip(sets, batch["same"])]
-            made = pd.DataFrame({"id": batch["id"], "shingles": [x.view(np.int64) for x in sets]})
+            fine = [hashes.low_bits(hashes.minima(x)) if len(x) else None for x in sets]
+            made = pd.DataFrame({"id": batch["id"], "shingles": [x.view(np.int64) for x in sets], "fine": fine})
             yield made[np.array(own, bool)]
 
     return make
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
+def estimated_similarity(a: Column, b: Column, values: int) -> Column:
     """Similarity from packed pairs of low bits, less the quarter that is equal by chance."""
-    half = -(-BANDS * ROWS // 64)
-    differ = sum(
-        (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-                     .bitwiseOR(F.get(a, F.lit(i + half)).bitwiseXOR(F.get(b, F.lit(i + half))))) for i in range(half)),
-        F.lit(0))
-    return 1 - differ / (BANDS * ROWS) / 0.75
-
-
-def _likely(pairs: DataFrame, bits: DataFrame, percent: int, best: bool) -> DataFrame:
-    """Pairs (a, b) whose sizes and low bits allow a link; with ``best``, only the likeliest a of each b."""
-    side = lambda x: bits.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
-    estimate = estimated_similarity(F.col("bits_a"), F.col("bits_b"))
-    scored = pairs.filter("a <> b").distinct().join(side("a"), "a").join(side("b"), "b").filter(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b", estimate.alias("estimate"))
-    likely = scored.filter(F.col("estimate") >= percent / 100 - ESTIMATE_MARGIN)
-    if best:
-        likely = likely.groupBy("b").agg(F.max(F.struct("estimate", -F.col("a"))).alias("top")).select(
-            (-F.col("top.col2")).alias("a"), "b")
-    return likely.select("a", "b")
+    half = -(-values // 64)
+    differs = lambda i: F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+    differ = sum((F.bit_count(differs(i).bitwiseOR(differs(i + half))) for i in range(half)), F.lit(0))
+    return 1 - differ / values / 0.75
+
+
+def _sketches(bits: DataFrame, side: str) -> DataFrame:
+    """The columns under names for one side of a pair."""
+    return bits.select([F.col(c).alias(side if c == "id" else c if c == "bucket" else f"{c}_{side}") for c in bits.columns])
+
+
+def _could_link(percent: int) -> Column:
+    """Whether the sizes and low bits of a and b allow a link."""
+    coarse = estimated_similarity(F.col("bits_a"), F.col("bits_b"), COARSE)
+    fine = estimated_similarity(F.col("fine_a"), F.col("fine_b"), FINE)
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & (coarse >= percent / 100 - COARSE_MARGIN) & (fine >= percent / 100 - FINE_MARGIN))
+
+
+def _likeliest(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """For each b of the pairs (a, b) the a that is most similar by the low bits, if any could link."""
+    estimate = estimated_similarity(F.col("fine_a"), F.col("fine_b"), FINE)
+    scored = pairs.join(_sketches(bits, "a"), "a").join(_sketches(bits, "b"), "b").filter(_could_link(percent))
+    return scored.groupBy("b").agg(F.max(F.struct(estimate, -F.col("a"))).getField("col2").alias("a")).select(
+        (-F.col("a")).alias("a"), "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,10 +154,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * union).select("a", "b"), "confirmed-links")
 
 
-def _across(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different components so far.
+def _across(members: DataFrame, parts: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that could link and are in different components so far.
 
-    Members of a bucket's largest component are never paired with each other.
+    Members of a bucket's largest component are never compared with each other.
     """
     placed = written(members.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("part")), "placed-members")
@@ -153,11 +165,14 @@ def _across(members: DataFrame, parts: DataFrame) -> DataFrame:
     main = written(counts.groupBy("bucket").agg(
         F.max(F.struct("members", "part")).getField("part").alias("main"), F.count(F.lit(1)).alias("parts"))
         .filter("parts > 1").drop("parts"), "divided-buckets")
-    divided = written(placed.join(main, "bucket"), "divided-members")
-    outside = divided.filter("part <> main").select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    others = divided.select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"),
-                            (F.col("part") == F.col("main")).alias("is_main"))
-    return outside.join(others, "bucket").filter("is_main OR part_a < part_b").select("a", "b")
+    divided = placed.join(main, "bucket").join(bits, "id")
+    outside = _sketches(divided.filter("part <> main").drop("main"), "b")
+    others = _sketches(divided.withColumn("is", F.col("part") == F.col("main")).drop("main"), "a")
+    apart = F.col("is_a") | (F.col("part_a") < F.col("part_b"))
+    # A pair may share many buckets and is taken from the first of them only.
+    shared = F.zip_with("bands_a", "bands_b", lambda a, b: F.when(a == b, a))
+    first = F.get(F.filter(shared, lambda x: x.isNotNull()), F.lit(0)) == outside["bucket"]
+    return outside.join(others, (outside["bucket"] == others["bucket"]) & apart & _could_link(percent) & first).select("a", "b")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,8 @@ from airtrace.llm.common import table, written
 from airtrace.llm.vocabulary import SPACE, Vocabulary, load_vocabulary, model_path
 
 CHUNK_CHARS = 1 << 15
-REMEMBERED = 500_000
+#: Words that are remembered, and texts that are handed back, at a time.
+REMEMBERED, ROWS = 200_000, 500
 NONE = -(1 << 60)
 
 
@@ -88,20 +89,20 @@ class Encoder:
         """Best scores of a chunk of ``size`` characters, followed in ``text`` by the next ones.
 
         Row i: the first i characters belong to a piece of the chunk before.
-        Column j: the last piece takes j characters of the next chunk.
+        Column j: the last piece takes j characters of the next chunk. Words
+        between the first and last start of a word add the same to every entry
+        and are left out.
         """
         width = self.longest
         out = np.full((width, width), NONE, np.int64)
         cuts = [m.start() for m in WORD_STARTS.finditer(text[:size])]
         first, tail = (cuts[0], cuts[-1]) if cuts else (size, size)
-        inside = 0
         if cuts:
-            inside = sum(self.scores(w, 0, len(w))[0][-1] for w in WORDS.findall(text[first:tail]))
             ends = self.scores(text[tail:], 0, size - tail)[0][size - tail :]
         for taken in range(min(width, first + 1)):
             if cuts:
                 start = self.scores(text[:first], taken, first)[0][first]
-                line = [start + inside + e if e > NONE else NONE for e in ends] if start > NONE else []
+                line = [start + e if e > NONE else NONE for e in ends] if start > NONE else []
             else:
                 line = self.scores(text, taken, size)[0][size:]
             out[taken, : min(width, len(line))] = line[:width]
@@ -143,24 +144,29 @@ def encode_pieces(
     docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
     chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
-    """The rows of ``docs`` as id, text, ids. A null text has null ids, an empty one none.
+    """One row per row of ``docs``: id, ids, n_pieces, decodes (whether the ids decode to the text).
 
-    As in SentencePiece, a text begins with an additional space mark.
-    Characters outside the vocabulary are encoded as bytes. Repeated rows stay.
+    A null text has null ids, an empty one none. As in SentencePiece, a text
+    begins with an additional space mark. Characters outside the vocabulary are
+    encoded as bytes.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
+    texts = vocabulary.texts()
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield pd.Series([None if t is None else encoder.text(marked(t)) if t else [] for t in texts], dtype=object)
+        for start, b in ((k, b) for b in batches for k in range(0, len(b), ROWS)):
+            part = b.iloc[start : start + ROWS]
+            ids = [None if t is None else np.array(encoder.text(marked(t)) if t else [], np.int32) for t in part["text"]]
+            right = [x is None or decoded(x, texts) == t for x, t in zip(ids, part["text"])]
+            yield pd.DataFrame({"id": part["id"].array, "ids": ids, "decodes": right})
 
-    short = rows.filter(~long).select("id", "text", encode("text").alias("ids"))
+    short = rows.filter(~long).mapInPandas(encode, "id long, ids array<int>, decodes boolean")
     giants = written(rows.filter(long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
-    return short.unionByName(_encode_long(giants, vocabulary, chunk_chars)).select(
-        F.col("id").alias(id_col), F.col("text").alias(text_col), "ids")
+    whole = _encode_long(giants, vocabulary, chunk_chars).select(
+        "id", "ids", decoder(vocabulary)("ids").eqNullSafe(F.col("text")).alias("decodes"))
+    return short.unionByName(whole).select(F.col("id").alias(id_col), "ids", F.size("ids").alias("n_pieces"), "decodes")
 
 
 def marked(text: str) -> str:
@@ -203,6 +209,10 @@ def _encode_long(giants: DataFrame, vocabulary: Vocabulary, size: int) -> DataFr
     return giants.join(whole, "row").select("id", "text", "ids")
 
 
+def decoded(ids: np.ndarray, texts: dict[int, bytes]) -> str:
+    return b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
 def decoder(vocabulary: Vocabulary) -> Callable:
     """A column function from piece ids to the text they stand for; null for null."""
     texts = vocabulary.texts()
@@ -210,19 +220,14 @@ def decoder(vocabulary: Vocabulary) -> Callable:
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
-            yield pd.Series([None if x is None else b"".join(map(texts.__getitem__, x.tolist())).decode("utf-8", "replace")[1:]
-                             for x in ids], dtype=object)
+            yield pd.Series([None if x is None else decoded(x, texts) for x in ids], dtype=object)
 
     return decode
 
 
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """id, ids, n_pieces of each document, and whether decoding gives its text again."""
-    vocabulary = load_vocabulary(model_path(folder))
-    encoded = encode_pieces(docs, vocabulary)
-    return encoded.select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"),
-        decoder(vocabulary)("ids").eqNullSafe(F.col("text")).alias("decodes"))
+    """The pieces of each document under the model in ``folder`` (by default, what TOKENIZER_DIR names)."""
+    return encode_pieces(docs, load_vocabulary(model_path(folder)))
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:

@@ -7,8 +7,8 @@ from hashlib import blake2b
 import numpy as np
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Words whose numbers are remembered at a time, and shingles that are hashed at a time.
-REMEMBERED, SLICE = 500_000, 4096
+#: Words whose numbers are remembered at a time, and hashes that are worked out at a time.
+REMEMBERED, AT_ONCE = 500_000, 1 << 21
 
 
 class WordNumbers(dict):
@@ -51,7 +51,8 @@ class MinHash:
 
     def minima(self, shingles: np.ndarray) -> np.ndarray:
         short = (shingles >> np.uint64(32)).astype(np.uint32)
-        parts = [(self.factor * short[i : i + SLICE] + self.shift).min(axis=1) for i in range(0, len(short), SLICE)]
+        step = AT_ONCE // len(self.factor)
+        parts = [(self.factor * short[i : i + step] + self.shift).min(axis=1) for i in range(0, len(short), step)]
         return np.minimum.reduce(parts)
 
     def band_keys(self, minima: np.ndarray) -> np.ndarray:
