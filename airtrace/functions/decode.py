@@ -10,13 +10,15 @@ from airtrace.schemas import READING_FIELDS
 
 _CORRUPT = "_corrupt_record"
 
-# The reading schema plus a column that receives the text of any value the
-# parser could not read completely.
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in READING_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A message value is parsed inside a wrapper object, so that text after its end
+# is an error. The corrupt column gets the text of any value that the parser
+# could not read completely.
+_PARSE_SCHEMA = T.StructType([
+    T.StructField("value", T.StructType([T.StructField(n, t, True) for n, t in READING_FIELDS])),
+    T.StructField(_CORRUPT, T.StringType(), True),
+])
+_STRICT = {"allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 # ISO-8601 instants accepted as event times: a calendar date, optionally
 # followed by T or a space, hh:mm, optional :ss with an optional fraction, and
@@ -25,29 +27,47 @@ ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit("}"))
+
+
 def parse_reading(value_text: Column) -> Column:
-    """Parse JSON text into a struct of the reading fields (permissive).
+    """Parse JSON text into a struct: ``value`` with the reading fields, and ``_corrupt_record``.
 
     Field names match case-sensitively; missing fields are null and extra
-    fields are ignored. A JSON number in a string field gives its text; in a
-    number field NaN and Infinity (bare or quoted) are kept and any other
-    non-number gives null without affecting the other fields. The struct also
-    carries ``_corrupt_record``, set when some part could not be read.
+    fields are ignored. What could not be read is null without affecting the
+    other fields and sets ``_corrupt_record``.
+    """
+    return F.from_json(_wrapped(value_text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def reading_field(value_text: Column, parsed: Column, name: str) -> Column:
+    """One field of a ``parse_reading``.
+
+    A number in a string field gives its text as written. In a number field
+    NaN, Infinity and -Infinity are kept, bare or quoted; the parser's other
+    spellings of infinity give null.
     """
-    return F.from_json(value_text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    value = parsed["value"][name]
+    if isinstance(dict(READING_FIELDS)[name], T.StringType):
+        written = F.regexp_extract(value_text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        return F.when(value.rlike(r"^-?[0-9.eE+-]+$") & (written != ""), written).otherwise(value)
+    other = value_text.rlike(rf'"{name}"\s*:\s*"(?:[+-]?INF|\+Infinity)"')
+    return F.when(F.abs(value) == F.lit(float("inf")), F.when(~other, value)).otherwise(value)
 
 
 def is_json_object(value_text: Column, parsed: Column) -> Column:
-    """True when the text is one JSON object, given its ``parse_reading``.
+    """True when the text is one JSON object in valid UTF-8, given its ``parse_reading``.
 
     A fully read value is an object. When the parser flagged the value, it is
     still an object if it parses as a JSON map; that second parse runs only
     for flagged values (mistyped fields, truncated or non-object text).
     """
-    return (
+    as_map = F.from_json(_wrapped(value_text), "value map<string,string>", _STRICT)["value"]
+    return F.coalesce(F.is_valid_utf8(value_text), F.lit(False)) & (
         F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.from_json(value_text, "map<string,string>").isNotNull())
+        .when(parsed[_CORRUPT].isNull(), parsed["value"].isNotNull())
+        .otherwise(as_map.isNotNull())
     )
 
 

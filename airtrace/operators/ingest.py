@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrace.functions.decode import is_json_object, parse_event_time, parse_reading
+from airtrace.functions.decode import is_json_object, parse_event_time, parse_reading, reading_field
 from airtrace.functions.rules import AnomalyRule, anomaly_flag
 from airtrace.operators.latest import latest_per_key
 from airtrace.schemas import (
@@ -59,10 +59,11 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     keep = ["topic_partition", "message_offset", "broker_time"] if keep is None else keep
     text = F.col("__text")
     parsed = F.col(_PARSED)
+    decodable = is_json_object(text, parsed)
     decoded = F.struct(
-        is_json_object(text, parsed).alias("decodable"),
-        *[parsed[c].alias(c) for c in READING_COLUMNS],
-        parse_event_time(parsed["timestamp"]).alias("event_time"),
+        decodable.alias("decodable"),
+        *[F.when(decodable, reading_field(text, parsed, c)).alias(c) for c in READING_COLUMNS],
+        F.when(decodable, parse_event_time(parsed["value"]["timestamp"])).alias("event_time"),
     )
     return (
         messages.select(

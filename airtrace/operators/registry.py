@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Registries up to this many rows are broadcast to every task; larger ones
-# are joined with a shuffle, where adaptive execution splits a hot sensor's
-# partition (one sensor may send a large share of all readings).
-MAX_BROADCAST_ROWS = 2_000_000
-
 REGISTRY_COLUMNS = ["registry_location", "latitude", "longitude", "model", "is_active"]
 
 
@@ -21,17 +16,15 @@ def registry_view(registry: DataFrame) -> DataFrame:
 
 
 def attach_registry(readings: DataFrame, registry: DataFrame, registry_columns: list[str] | None = None,
-                    how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                    how: str = "left") -> DataFrame:
     """Add registry columns to each reading by exactly equal sensor_id.
 
     With ``how='left'`` a reading without a registry row is kept with null
     registry columns. ``registry`` may be the raw registry table or an
-    already renamed view. The registry is broadcast only when its row count
-    is at most ``max_broadcast_rows``.
+    already renamed view. Spark broadcasts the registry if it is small enough,
+    by its size in bytes, and else splits a hot sensor's partition.
     """
     reg = registry_view(registry) if "registry_location" not in registry.columns else registry
     cols = REGISTRY_COLUMNS if registry_columns is None else registry_columns
     reg = reg.select("sensor_id", *cols)
-    if reg.count() <= max_broadcast_rows:
-        reg = F.broadcast(reg)
     return readings.join(reg, "sensor_id", how)

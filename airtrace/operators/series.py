@@ -30,6 +30,8 @@ from airtrace.schemas import (
 Bound = dt.datetime | dt.timedelta | None
 
 SERIES_KEYS = ["sensor_id", "location"]
+# The date column by which a store of rows with this time is partitioned.
+DATE_COLUMNS = {"event_time": "event_date", "window_end": "window_date"}
 READING_FIELDS = METRICS + ["is_anomaly"]
 ROLLUP_FIELDS_ALL = ROLLUP_DOUBLE_FIELDS + ROLLUP_INT_FIELDS
 
@@ -56,17 +58,17 @@ def resolve_range(now: dt.datetime | None = None, start: Bound = None, stop: Bou
     return bound(start, now - default_span), bound(stop, now)
 
 
-def time_range(df: DataFrame, start: dt.datetime, stop: dt.datetime, time_col: str = "event_time",
-               date_col: str | None = None) -> DataFrame:
+def time_range(df: DataFrame, start: dt.datetime, stop: dt.datetime, time_col: str = "event_time") -> DataFrame:
     """Rows with ``start <= time < stop``.
 
-    The bounds are literals, so the predicate reaches the Parquet scan; with
-    ``date_col`` (a date partition column) whole partitions outside the range
-    are skipped as well.
+    The bounds are literals, so the predicate reaches the Parquet scan; if the
+    rows have the date column of a partitioned store, whole partitions outside
+    the range are skipped as well.
     """
     t = F.col(time_col)
     out = df.filter((t >= F.lit(as_utc(start))) & (t < F.lit(as_utc(stop))))
-    if date_col is not None and date_col in df.columns:
+    date_col = DATE_COLUMNS.get(time_col)
+    if date_col in df.columns:
         last = as_utc(stop) - dt.timedelta(microseconds=1)
         out = out.filter(F.col(date_col).between(F.lit(as_utc(start).date()), F.lit(last.date())))
     return out

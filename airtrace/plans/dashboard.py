@@ -26,7 +26,6 @@ from airtrace.operators.series import (
     as_utc,
     downsample,
     downsample_many,
-    points_in_range,
     resolve_points,
     resolve_range,
     resolve_rollups,
@@ -41,9 +40,9 @@ FIVE_MINUTES = dt.timedelta(minutes=5)
 
 
 def _points(spark: SparkSession, base: str, fields: list[str], start: dt.datetime, stop: dt.datetime) -> DataFrame:
-    points = tables.reading_points(spark, base).select(
+    points = time_range(tables.reading_points(spark, base), start, stop).select(
         "sensor_id", "location", "event_time", *fields, "batch_id", "write_offset")
-    return points_in_range(points, start, stop)
+    return resolve_points(points)
 
 
 def _single_value(points: DataFrame, name: str, value) -> DataFrame:
@@ -132,8 +131,8 @@ def recent_temperature(spark: SparkSession, base: str, now: dt.datetime = DEFAUL
 def rollups_in_range(spark: SparkSession, base: str, fields: list[str], start: dt.datetime,
                      stop: dt.datetime) -> DataFrame:
     """Resolved window statistics with ``start <= window_end < stop``."""
-    rollups = tables.window_rollups(spark, base).select("location", "window_end", *fields, "batch_id")
-    return resolve_rollups(time_range(rollups, start, stop, time_col="window_end"))
+    rollups = time_range(tables.window_rollups(spark, base), start, stop, time_col="window_end")
+    return resolve_rollups(rollups.select("location", "window_end", *fields, "batch_id"))
 
 
 def anomalies_by_location(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW, start=None,
@@ -263,16 +262,19 @@ def range_label(spark: SparkSession, base: str) -> DataFrame:
     return pts.select("sensor_id", "location", "event_time", "aqi", label_of(F.col("aqi"), ranges).alias("label"))
 
 
-def aqi_label_counts(spark: SparkSession, base: str, start: dt.datetime | None = None,
-                     stop: dt.datetime | None = None) -> DataFrame:
-    """Readings per location and air-quality label (null label included)."""
+def aqi_label_counts(spark: SparkSession, base: str, start: dt.datetime | dt.timedelta | None = None,
+                     stop: dt.datetime | dt.timedelta | None = None, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Readings per location and air-quality label (null label included).
+
+    ``start`` and ``stop`` are instants or offsets from ``now``; all points without them.
+    """
     ranges = label_ranges_from(tables.threshold_rules(spark, base))
-    points = tables.reading_points(spark, base).select(
-        "sensor_id", "location", "event_time", "aqi", "batch_id", "write_offset")
+    points = tables.reading_points(spark, base)
     if start is not None or stop is not None:
-        lo = as_utc(start) if start is not None else dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-        hi = as_utc(stop) if stop is not None else dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+        always = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+        lo, hi = resolve_range(now, always[0] if start is None else start, always[1] if stop is None else stop)
         points = time_range(points, lo, hi)
+    points = points.select("sensor_id", "location", "event_time", "aqi", "batch_id", "write_offset")
     labelled = resolve_points(points).select("location", label_of(F.col("aqi"), ranges).alias("label"))
     return labelled.groupBy("location", "label").agg(F.count(F.lit(1)).alias("readings"))
 
@@ -317,9 +319,9 @@ def dashboard_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT
 
 
 def unhealthy_aqi_episodes(spark: SparkSession, base: str, label: str = "unhealthy") -> DataFrame:
-    """Per location, runs of consecutive windows whose mean AQI reaches a label's range.
+    """Per location, runs of consecutive windows whose mean AQI is in a label's range.
 
-    The threshold is the lower end of the label's range in threshold_rules.
+    The range is the label's in threshold_rules; NaN and values beyond it don't count.
     Windows end every 30 s; a run (gaps-and-islands: window number minus its
     rank) is one episode, reported with its first window start, last window
     end, number of windows, peak mean AQI and peak anomaly count. The rank is
@@ -330,10 +332,9 @@ def unhealthy_aqi_episodes(spark: SparkSession, base: str, label: str = "unhealt
     ranges = [r for r in label_ranges_from(tables.threshold_rules(spark, base)) if r.label == label]
     if not ranges:
         raise ValueError(f"no label range named {label!r}")
-    threshold = min(r.lower for r in ranges)
     rollups = resolve_rollups(tables.window_rollups(spark, base).select(
         "location", "window_end", "avg_aqi", "anomaly_count", "batch_id"))
-    high = rollups.filter(F.col("avg_aqi") >= F.lit(threshold))
+    high = rollups.filter(label_of(F.col("avg_aqi"), ranges) == label)
     step = F.floor(F.unix_seconds("window_end") / F.lit(30))
     rank = F.row_number().over(Window.partitionBy("location").orderBy("window_end"))
     islands = high.withColumn("island", step - rank)
@@ -505,7 +506,8 @@ WITH r AS (
 h AS (
   SELECT *, floor(epoch(window_end) / 30) - row_number() OVER (PARTITION BY location ORDER BY window_end) AS island
   FROM r
-  WHERE avg_aqi >= (SELECT min(lower_value) FROM threshold_rules WHERE rule_set = 'label' AND label = 'unhealthy')
+  WHERE EXISTS (SELECT 1 FROM threshold_rules t WHERE rule_set = 'label' AND label = 'unhealthy'
+                AND avg_aqi BETWEEN lower_value AND upper_value)
 )
 SELECT location, min(window_end) - INTERVAL 60 SECOND AS episode_start, max(window_end) AS episode_end,
        count(*)::BIGINT AS windows, max(avg_aqi) AS peak_avg_aqi, max(anomaly_count) AS peak_anomaly_count

@@ -168,75 +168,32 @@ def sensor_daily_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMARK,
-                  partitions: int | None = None) -> DataFrame:
+def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMARK) -> DataFrame:
     """Readings that arrive after the watermark has passed their event time.
 
     In arrival order (broker_time, topic_partition, message_offset), a
     reading's high water is the greatest event time among strictly earlier
     readings; it is late when ``event_time < high_water - delay``.
 
-    The running maximum needs no global sort: the readings are range
-    partitioned on the full arrival key (sampled boundaries split even a
-    single busy minute across tasks), each range computes its running maximum
-    in one vectorized pass, and the maximum of all earlier ranges comes from
-    a table with one row per range, joined back by broadcast.
+    The running maximum needs no global sort: it runs within each broker
+    second, and the maximum before a second comes from the maxima of the
+    seconds in its hour and of the hours before.
     """
-    readings = ops.timed_readings(tables.messages(spark, base), columns=["sensor_id", "event_time"])
-    n = partitions or max(2, spark.sparkContext.defaultParallelism * 2)
-    keyed = readings.select(
-        "topic_partition", "message_offset", "broker_time", "sensor_id", "event_time",
-        F.unix_micros("event_time").alias("__event_us"), F.unix_micros("broker_time").alias("__arrival_us"))
-    ranged = keyed.repartitionByRange(n, "__arrival_us", "topic_partition", "message_offset").sortWithinPartitions(
-        "__arrival_us", "topic_partition", "message_offset")
-    schema = (
-        "topic_partition int, message_offset bigint, broker_time timestamp, sensor_id string, "
-        "event_time timestamp, __event_us bigint, __arrival_us bigint, __within_us bigint, "
-        "__start_us bigint, __start_partition int, __start_offset bigint"
-    )
-
-    # Defined here so that it is shipped to the Python workers by value and
-    # needs nothing from this package there.
-    def running_max_of_earlier(batches):
-        """Per range partition, in arrival order: greatest event time of earlier rows.
-
-        Rows arrive sorted; ``__event_us`` is the event time in epoch
-        microseconds. Adds ``__within_us`` (null for the partition's first row)
-        and the partition's first arrival key, which orders the partitions
-        without relying on task numbering.
-        """
-        import numpy as np
-        import pandas as pd
-
-        carry = None
-        first = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            running = np.maximum.accumulate(pdf["__event_us"].to_numpy(dtype="int64"))
-            if carry is not None:
-                running = np.maximum(running, carry)
-            before = pd.array([carry, *running[:-1]], dtype="Int64")
-            carry = int(running[-1])
-            if first is None:
-                first = pdf.iloc[0]
-            yield pdf.assign(
-                __within_us=before,
-                __start_us=int(first["__arrival_us"]),
-                __start_partition=int(first["topic_partition"]),
-                __start_offset=int(first["message_offset"]),
-            )
-
-    running = ranged.mapInPandas(running_max_of_earlier, schema)
-    start = ["__start_us", "__start_partition", "__start_offset"]
-    range_max = running.groupBy(*start).agg(F.max("event_time").alias("__range_max"))
-    earlier = Window.orderBy(*start).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = range_max.select(*start, F.max("__range_max").over(earlier).alias("__before"))
-    joined = running.join(F.broadcast(prefix), start, "left")
-    high = F.greatest(F.timestamp_micros(F.col("__within_us")), F.col("__before"))
-    lag = (F.unix_micros(high) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
+    readings = ops.timed_readings(tables.messages(spark, base), columns=["sensor_id", "event_time"]).withColumn(
+        "__second", F.unix_seconds("broker_time"))
+    hour = F.floor(F.col("__second") / 3600).alias("__hour")
+    seconds = readings.groupBy("__second", hour).agg(F.max("event_time").alias("__top"))
+    hours = seconds.groupBy("__hour").agg(F.max("__top").alias("__hour_top"))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("__hour", F.max("__hour_top").over(earlier(Window.orderBy("__hour"))).alias("__hours_before"))
+    in_hour = F.max("__top").over(earlier(Window.partitionBy("__hour").orderBy("__second")))
+    before = seconds.withColumn("__seconds_before", in_hour).join(hours, "__hour").select(
+        "__second", F.greatest("__seconds_before", "__hours_before").alias("__before"))
+    arrival = Window.partitionBy("__second").orderBy("broker_time", "topic_partition", "message_offset")
+    high = F.greatest(F.max("event_time").over(earlier(arrival)), F.col("__before"))
+    lag = (F.unix_micros("high_water") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (
-        joined.withColumn("high_water", high)
+        readings.join(before, "__second").withColumn("high_water", high)
         .filter(F.col("event_time") < F.col("high_water") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
         .select("topic_partition", "message_offset", "sensor_id", "event_time", "broker_time", "high_water",
                 lag.alias("lag_seconds"))

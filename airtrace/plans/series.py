@@ -15,10 +15,10 @@ POINT_COLUMNS_STORED = [f.name for f in POINT_SCHEMA.fields]
 
 def _points_in(spark: SparkSession, base: str, start, stop, now, fields: list[str] | None = None) -> DataFrame:
     start, stop = ops.resolve_range(now, start, stop)
-    points = tables.reading_points(spark, base)
+    points = ops.time_range(tables.reading_points(spark, base), start, stop)
     if fields is not None:
         points = points.select("sensor_id", "location", "event_time", *fields, "batch_id", "write_offset")
-    return ops.points_in_range(points, start, stop)
+    return ops.resolve_points(points)
 
 
 def time_range(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW, start=None, stop=None) -> DataFrame:
@@ -42,21 +42,21 @@ def select_series(spark: SparkSession, base: str, measurement: str = READING_MEA
 
 
 def series_count(spark: SparkSession, base: str, field: str = "temperature", now: dt.datetime = DEFAULT_NOW,
-                 start=None, stop=None) -> DataFrame:
-    """Points per series with a non-null field in the range."""
-    return ops.series_count(_points_in(spark, base, start, stop, now, [field]), field)
+                 start=None, stop=None, keys: list[str] = ops.SERIES_KEYS) -> DataFrame:
+    """Points per series (or per group of ``keys``; [] merges all) with a non-null field in the range."""
+    return ops.series_count(_points_in(spark, base, start, stop, now, [field]), field, keys)
 
 
 def series_sum(spark: SparkSession, base: str, field: str = "is_anomaly", now: dt.datetime = DEFAULT_NOW,
-               start=None, stop=None) -> DataFrame:
+               start=None, stop=None, keys: list[str] = ops.SERIES_KEYS) -> DataFrame:
     """Sum of a field per series in the range."""
-    return ops.series_sum(_points_in(spark, base, start, stop, now, [field]), field)
+    return ops.series_sum(_points_in(spark, base, start, stop, now, [field]), field, keys)
 
 
 def series_mean(spark: SparkSession, base: str, field: str = "temperature", now: dt.datetime = DEFAULT_NOW,
-                start=None, stop=None) -> DataFrame:
+                start=None, stop=None, keys: list[str] = ops.SERIES_KEYS) -> DataFrame:
     """Mean of a field over each series' points in the range."""
-    return ops.series_mean(_points_in(spark, base, start, stop, now, [field]), field)
+    return ops.series_mean(_points_in(spark, base, start, stop, now, [field]), field, keys)
 
 
 def downsample(spark: SparkSession, base: str, field: str = "temperature", every: dt.timedelta = DEFAULT_EVERY,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airtrace.functions.lineproto import line
 from airtrace.operators.ingest import store_defaults, timed_readings
 from airtrace.operators.latest import latest_per_key
-from airtrace.operators.series import as_utc, resolve_points, resolve_rollups
+from airtrace.operators.series import DATE_COLUMNS, as_utc, resolve_points, resolve_rollups
 from airtrace.schemas import (
     ARRIVAL_ORDER,
     DEFAULT_NOW,
@@ -31,6 +31,7 @@ from airtrace.schemas import (
     ROLLUP_INT_FIELDS,
     ROLLUP_MEASUREMENT,
     ROLLUP_SCHEMA,
+    VERSION_ORDER,
 )
 from airtrace.plans.ingest import INGEST_READINGS_SQL
 from airtrace.sources import store, tables
@@ -62,7 +63,10 @@ def retention_cutoff(now: dt.datetime = DEFAULT_NOW, keep: dt.timedelta = RETENT
 def expire(points: DataFrame, now: dt.datetime = DEFAULT_NOW, keep: dt.timedelta = RETENTION,
            time_col: str = "event_time") -> DataFrame:
     """Rows with ``time >= now - keep``: a row exactly ``keep`` old stays, future rows stay."""
-    return points.filter(F.col(time_col) >= F.lit(retention_cutoff(now, keep)))
+    cutoff, date_col = retention_cutoff(now, keep), DATE_COLUMNS.get(time_col)
+    if date_col in points.columns:
+        points = points.filter(F.col(date_col) >= F.lit(cutoff.date()))
+    return points.filter(F.col(time_col) >= F.lit(cutoff))
 
 
 def apply_retention(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW,
@@ -83,9 +87,23 @@ def compact_and_expire(spark: SparkSession, base: str, now: dt.datetime = DEFAUL
 
 # --- jobs that rewrite stored tables -----------------------------------------
 
+VERSION_TYPES = dict(zip(VERSION_ORDER, ["timestamp", "int", "bigint", "bigint", "bigint"]))
+
+
+def with_versions(points: DataFrame) -> DataFrame:
+    """Points with every column that orders their versions, null where a store kept none."""
+    missing = {c: F.lit(None).cast(t) for c, t in VERSION_TYPES.items() if c not in points.columns}
+    return points.withColumns(missing) if missing else points
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """A partitioned stored readings table (``event_date=...`` folders)."""
-    return spark.read.parquet(path)
+    """A partitioned stored readings table (``event_date=...`` folders), as ingest, merge or compaction wrote it."""
+    return with_versions(spark.read.parquet(path))
+
+
+def current_points(points: DataFrame) -> DataFrame:
+    """The newest version of each stored point, with its version columns."""
+    return latest_per_key(with_versions(points).select(*POINT_COLUMNS, *VERSION_ORDER), POINT_KEY, VERSION_ORDER)
 
 
 def compact_store(spark: SparkSession, source: str, target: str, now: dt.datetime = DEFAULT_NOW,
@@ -101,7 +119,7 @@ def compact_store(spark: SparkSession, source: str, target: str, now: dt.datetim
     current = read_store(spark, source)
     if EVENT_DATE in current.columns:
         current = current.filter(F.col(EVENT_DATE) >= F.lit(cutoff.date()))
-    result = resolve_points(expire(current, now, keep)).select(*STORED_POINT_COLUMNS)
+    result = current_points(expire(current, now, keep))
     store.write_new_table(store.with_date(result, "event_time", EVENT_DATE), target, [EVENT_DATE])
 
 
@@ -116,7 +134,7 @@ def compact_partitions(spark: SparkSession, source: str, target: str, dates: lis
     if not dates:
         return
     current = read_store(spark, source).filter(F.col(EVENT_DATE).isin(list(dates)))
-    result = resolve_points(current.drop(EVENT_DATE)).select(*STORED_POINT_COLUMNS)
+    result = current_points(current)
     store.overwrite_partitions(store.with_date(result, "event_time", EVENT_DATE), target, [EVENT_DATE])
 
 
@@ -133,18 +151,20 @@ def compact_rollup_log(spark: SparkSession, source: str, target: str) -> None:
 
 def expire_store_partition(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW,
                            keep: dt.timedelta = RETENTION) -> None:
-    """Rewrite only the date partition that straddles the retention cutoff.
+    """Empty the expired date partitions of a store and rewrite the one that straddles the cutoff.
 
-    The partition is read through a partition filter (no other date is
-    read), its unexpired rows are checkpointed to the shared checkpoint
-    folder (a table cannot be overwritten while the same job reads it), and
-    the partition is then overwritten in place. Readers of the store apply
-    the same cutoff to the older partitions (``retained_store``).
+    Only partitions up to the cutoff's date are read. Their unexpired rows are
+    checkpointed first, as a table can't be overwritten while a job reads it.
+    ``path`` is a store partitioned by date alone, as compaction writes it.
     """
     cutoff = retention_cutoff(now, keep)
-    day = read_store(spark, path).filter(F.col(EVENT_DATE) == F.lit(cutoff.date()))
-    kept = expire(day, now, keep).checkpoint(eager=True)
-    store.overwrite_partitions(kept, path, [EVENT_DATE])
+    old = spark.read.parquet(path).filter(F.col(EVENT_DATE) <= F.lit(cutoff.date()))
+    dates = [row[0] for row in old.select(EVENT_DATE).distinct().collect()]
+    kept = expire(old, now, keep).checkpoint(eager=True)
+    for date in dates:
+        # Written to its own folder, so that a partition without rows is replaced too.
+        kept.filter(F.col(EVENT_DATE) == F.lit(date)).drop(EVENT_DATE).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}/{EVENT_DATE}={date}")
 
 
 def retained_store(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW,
@@ -160,50 +180,30 @@ def retained_store(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NO
 def merge_points(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert: points of ``batch`` replace stored points with the same key.
 
-    ``existing`` holds stored versions (with batch_id, write_offset) and
-    ``batch`` resolved or unresolved ingest rows (with the log's arrival
-    columns). Both sides are unioned and resolved in one shuffle on the point
-    key: the batch wins over the store, and within each side its own version
-    order applies.
+    Both sides are unioned and resolved in one shuffle on the point key. The
+    message that arrived last wins, and any message wins over a stored row
+    without arrival columns, so merging a batch again changes nothing.
     """
-    null_long = F.lit(None).cast("bigint")
-    null_int = F.lit(None).cast("int")
-    null_ts = F.lit(None).cast("timestamp")
-    stored = existing.select(*POINT_COLUMNS, F.lit(0).alias("__side"), "batch_id", "write_offset",
-                             null_ts.alias("broker_time"), null_int.alias("topic_partition"),
-                             null_long.alias("message_offset"))
-    new = batch.select(*POINT_COLUMNS, F.lit(1).alias("__side"), null_long.alias("batch_id"),
-                       null_long.alias("write_offset"), *ARRIVAL_ORDER)
-    both = stored.unionByName(new)
-    order = ["__side", "batch_id", "write_offset", *ARRIVAL_ORDER]
-    return latest_per_key(both, POINT_KEY, order).select(*POINT_COLUMNS)
+    columns = [*POINT_COLUMNS, *VERSION_ORDER]
+    return current_points(with_versions(existing).select(*columns).unionByName(with_versions(batch).select(*columns)))
 
 
 def merge_readings_into_store(spark: SparkSession, base: str) -> DataFrame:
     """The store after upserting the ingested message log into it."""
     batch = store_defaults(timed_readings(tables.messages(spark, base), dedupe=False))
-    return merge_points(tables.reading_points(spark, base), batch)
+    return merge_points(tables.reading_points(spark, base), batch).select(*POINT_COLUMNS)
 
 
-def merge_batch_job(spark: SparkSession, messages: DataFrame, store_path: str, target_path: str,
-                    max_dates: int = 10_000) -> None:
+def merge_batch_job(spark: SparkSession, messages: DataFrame, store_path: str, target_path: str) -> None:
     """Upsert one ingested batch, rewriting only the date partitions it touches.
 
-    The touched dates are few (bounded by the batch's time span) and are read
-    to the driver to prune the store scan; the merged partitions are written
-    to ``target_path`` (which may be the store itself) with dynamic partition
-    overwrite, so each partition is replaced whole and the others are left
-    as they are.
+    A join with the batch's dates prunes the store scan. The merged partitions
+    go to ``target_path`` (which may be the store itself, partitioned by date
+    alone) with dynamic partition overwrite, so the others stay as they are.
     """
     batch = store.with_date(store_defaults(timed_readings(messages, dedupe=False)), "event_time", EVENT_DATE)
-    dates = [r[0] for r in batch.select(EVENT_DATE).distinct().limit(max_dates + 1).collect()]
-    if len(dates) > max_dates:
-        raise ValueError(f"batch touches more than {max_dates} dates")
-    if not dates:
-        return
-    existing = read_store(spark, store_path).filter(F.col(EVENT_DATE).isin(dates))
-    merged = store.with_date(merge_points(existing.drop(EVENT_DATE), batch.drop(EVENT_DATE)), "event_time",
-                             EVENT_DATE)
+    existing = read_store(spark, store_path).join(batch.select(EVENT_DATE).distinct(), EVENT_DATE, "left_semi")
+    merged = store.with_date(merge_points(existing, batch), "event_time", EVENT_DATE)
     if target_path.rstrip("/") == store_path.rstrip("/"):
         # A table cannot be overwritten by a job that reads it: materialize the
         # merged partitions in the shared checkpoint folder first.
@@ -298,9 +298,23 @@ def encode_messages(spark: SparkSession, base: str) -> DataFrame:
     return encode_points(resolve_points(tables.reading_points(spark, base)))
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
-    """Write encoded messages (key and value) as Parquet files a file stream can replay."""
-    messages.select("message_key", "message_value").write.mode("errorifexists").parquet(path)
+def write_messages(messages: DataFrame, path: str, partitions: int = 12) -> None:
+    """Write encoded messages as Parquet files with the message log's columns, for replay.
+
+    A message's log partition follows from its key; offsets are unique and
+    rise with the written order, and the event time stands for the broker's.
+    """
+    messages.select(
+        F.monotonically_increasing_id().alias("message_offset"),
+        F.pmod(F.xxhash64("message_key"), F.lit(partitions)).cast("int").alias("topic_partition"),
+        "message_key", "message_value", F.col("event_time").alias("broker_time"),
+    ).write.mode("errorifexists").parquet(path)
+
+
+def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send encoded messages to a Kafka topic (needs the Kafka connector)."""
+    messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value")).write.format(
+        "kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
 __all__ = [

@@ -58,6 +58,11 @@ POINT_SCHEMA = T.StructType(
     ]
 )
 
+# What tells the versions of a stored point apart, newest first: the arrival of
+# its message, then the batch that wrote it. Rows of stores that kept no arrival
+# columns have nulls there and count as older.
+VERSION_ORDER = [*ARRIVAL_ORDER, "batch_id", "write_offset"]
+
 # Stored window statistics (measurement sensor_aggregation).
 ROLLUP_KEY = ["location", "window_end"]
 ROLLUP_DOUBLE_FIELDS = [

@@ -49,7 +49,6 @@ from airtrace.schemas import (
 )
 from airtrace.plans.jobs import ingest_job
 from airtrace.sources import store
-from airtrace.sources.tables import spread
 
 READINGS_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -77,22 +76,18 @@ ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
 # --- sources ------------------------------------------------------------------
 
 def message_files(spark: SparkSession, path: str, glob: str | None = None,
-                  max_files_per_trigger: int | None = None, spread_partitions: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The message log as a stream of Parquet files with a fixed schema.
 
     Files are taken in arrival (modification-time) order; with
     ``max_files_per_trigger`` each micro-batch reads at most that many files.
-    A Parquet row group is read by one task, so archives of a few large
-    files can be spread round-robin over ``spread_partitions`` tasks before
-    the decode.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.load(path)
-    return stream.repartition(spread_partitions) if spread_partitions else stream
+    return reader.load(path)
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
@@ -140,6 +135,10 @@ class StreamPaths:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def rollups(self) -> str:
         return f"{self.root}/window_rollups"
@@ -204,7 +203,7 @@ def start_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
     trigger = READINGS_TRIGGER if trigger is None else trigger
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = ingest_job(batch.sparkSession, spread(batch), paths.readings, paths.rejects, batch_id, rules)
+        counts = ingest_job(batch.sparkSession, batch, paths.readings, paths.rejects, batch_id, rules)
         _log_batch(batch.sparkSession, paths.batch_log, name, batch_id, counts)
 
     writer = messages.writeStream.queryName(name).foreachBatch(write).option(
@@ -218,9 +217,9 @@ def read_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return latest_per_key(log, POINT_KEY, ARRIVAL_ORDER).select(*POINT_COLUMNS)
 
 
-def read_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Distinct rejected messages with their reason."""
-    return _read(spark, paths.rejects, REJECTS_SCHEMA).dropDuplicates(MESSAGE_ID).select(
+def read_rejects(spark: SparkSession, paths: StreamPaths, quarantine: bool = False) -> DataFrame:
+    """Distinct rejected messages with their reason, as the ingest or the quarantine stream stored them."""
+    return _read(spark, paths.quarantine if quarantine else paths.rejects, REJECTS_SCHEMA).dropDuplicates(MESSAGE_ID).select(
         "topic_partition", "message_offset", "broker_time", "message_value", "reason")
 
 
@@ -313,19 +312,15 @@ def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def start_enrichment(messages: DataFrame, registry: DataFrame, paths: StreamPaths,
-                     trigger: dict | None = None, name: str = "enrich",
-                     max_broadcast_rows: int = 2_000_000) -> StreamingQuery:
+                     trigger: dict | None = None, name: str = "enrich") -> StreamingQuery:
     """Readings joined to the static registry as they arrive (left join).
 
-    The registry is broadcast when its row count is within the bound;
-    otherwise the stream-static join shuffles both sides.
+    Spark broadcasts the registry if it is small enough, by its size in bytes.
     """
     trigger = READINGS_TRIGGER if trigger is None else trigger
     kept = ops.require_sensor_id(ops.decode_messages(messages)).select(
         "topic_partition", "message_offset", "broker_time", "sensor_id", F.col("location").alias("sent_location"))
     reg = registry_view(registry).select("sensor_id", *REGISTRY_COLUMNS)
-    if reg.count() <= max_broadcast_rows:
-        reg = F.broadcast(reg)
     enriched = kept.join(reg, "sensor_id", "left")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -348,7 +343,7 @@ def start_rejects(messages: DataFrame, paths: StreamPaths, trigger: dict | None
     rejected = ops.reject_rows(ops.decode_messages(messages, keep=[*ARRIVAL_ORDER, "message_value"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.rejects, batch_id, "broker_date", "broker_time")
+        _write_batch(batch, paths.quarantine, batch_id, "broker_date", "broker_time")
 
     writer = rejected.writeStream.queryName(name).foreachBatch(write).option(
         "checkpointLocation", paths.checkpoint(name))
@@ -435,7 +430,6 @@ def run_telemetry_job(messages: DataFrame, paths: StreamPaths, readings_trigger:
     (``availableNow`` runs that drain the input) it waits for both to
     finish; with ``wait='none'`` it returns the running queries.
     """
-    spark = messages.sparkSession
     queries = [
         start_ingest(messages, paths, readings_trigger, rules),
         start_rollup(messages, paths, rollup_trigger, rules),
@@ -444,9 +438,9 @@ def run_telemetry_job(messages: DataFrame, paths: StreamPaths, readings_trigger:
         drain(queries)
     elif wait == "any":
         try:
-            spark.streams.awaitAnyTermination()
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(1)
         finally:
-            spark.streams.resetTerminated()
             for q in queries:
                 if q.isActive:
                     q.stop()

@@ -147,4 +147,21 @@ def test_rejects_carry_the_first_reason(spark):
 def test_decode_parses_each_message_once(spark):
     kept = ingest.timed_readings(messages(spark, [with_change()]))
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField(sensor_id") == 1
+    assert plan.count("from_json(StructField(value,StructType") == 1
+
+
+def test_values_that_are_not_one_strict_json_object(spark):
+    """Made-up broken values: text after the object, a second object, single quotes, invalid UTF-8."""
+    from airtrace.operators.ingest import decode_messages
+
+    values = [b'{"sensor_id":"a"} x', b'{"sensor_id":"a"}{"sensor_id":"b"}', b"{'sensor_id':'a'}", b'{"sensor_id":"\xff"}',
+              b'{"sensor_id":1.50,"timestamp":1e3,"aqi":"+INF","co2_ppm":"-Infinity","temperature":"n/a"}']
+    rows = [(i, 0, None, v, None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "message_offset long, topic_partition int, message_key binary, "
+                                     "message_value binary, broker_time timestamp")
+    got = {r["message_offset"]: r for r in decode_messages(df).collect()}
+    assert [got[i]["decodable"] for i in range(5)] == [False] * 4 + [True]
+    assert all(got[i]["sensor_id"] is None for i in range(4))
+    last = got[4]
+    assert (last["sensor_id"], last["timestamp"], last["aqi"], last["temperature"]) == ("1.50", "1e3", None, None)
+    assert last["co2_ppm"] == float("-inf")

@@ -17,7 +17,7 @@ def exchanges(plan: str) -> list[str]:
 
 def test_rollup_parses_each_message_once(spark, data_root):
     plan = plan_of(ingest.rollup_window_stats(spark, f"{data_root}/sf0.001"))
-    assert plan.count("from_json(StructField(sensor_id") == 1
+    assert plan.count("from_json(StructField(value,StructType") == 1
     # Partial aggregation before the shuffle of the window statistics.
     assert "partial_avg(temperature" in plan
 

@@ -13,7 +13,7 @@ from airtrace.plans import dashboard, store
 from airtrace.plans import ingest as ingest_plans
 from airtrace.schemas import MESSAGE_SCHEMA, POINT_SCHEMA
 from airtrace.sources.store import with_date
-from conftest import rows_match
+from comparing import rows_match
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 

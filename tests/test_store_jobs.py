@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtrace.plans import store
 from airtrace.plans import ingest as ingest_plans
 from airtrace.sources import store as writers
-from conftest import rows_match
+from comparing import rows_match
 
 NOW = dt.datetime(2024, 5, 14, tzinfo=dt.timezone.utc)
 
@@ -25,7 +25,7 @@ def test_compact_store_writes_resolved_unexpired_points(spark, data_root, tmp_pa
     source, target = str(tmp_path / "store"), str(tmp_path / "compacted")
     stored(spark, base, source)
     store.compact_store(spark, source, target, NOW)
-    got = spark.read.parquet(target).drop("event_date")
+    got = spark.read.parquet(target).select(*store.STORED_POINT_COLUMNS)
     expected = store.compact_and_expire(spark, base, NOW).select(*got.columns)
     ok, why = rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
@@ -144,8 +144,8 @@ def test_compact_partitions_reads_only_listed_dates(spark, data_root, tmp_path):
     got = spark.read.parquet(target)
     assert {r["event_date"] for r in got.select("event_date").distinct().collect()} == {day}
     expected = store.compact_reading_points(spark, base).filter(F.to_date("event_time") == F.lit(day))
-    ok, why = rows_match([tuple(r) for r in got.drop("event_date").collect()],
-                         [tuple(r) for r in expected.select(*got.drop("event_date").columns).collect()])
+    ok, why = rows_match([tuple(r) for r in got.select(*store.STORED_POINT_COLUMNS).collect()],
+                         [tuple(r) for r in expected.select(*store.STORED_POINT_COLUMNS).collect()])
     assert ok, why
 
 
@@ -168,7 +168,7 @@ def test_range_reads_only_touched_date_partitions(spark, data_root, tmp_path):
     stored(spark, f"{data_root}/sf0.001", path)
     start = dt.datetime(2024, 5, 13, 23, tzinfo=dt.timezone.utc)
     stop = dt.datetime(2024, 5, 14, tzinfo=dt.timezone.utc)
-    df = ops.time_range(spark.read.parquet(path), start, stop, date_col="event_date")
+    df = ops.time_range(spark.read.parquet(path), start, stop)
     plan = df._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "event_date" in partition_filters and "2024-05-13" in partition_filters
@@ -189,3 +189,34 @@ def test_merge_batch_job_in_place(spark, data_root, tmp_path):
     assert untouched <= {r[0] for r in after.select("event_date").distinct().collect()}
     merged_touched = after.filter(F.col("event_date").isin(list(touched)))
     assert merged_touched.count() == len({k for k in keys if k[2].date() in touched})
+
+
+def test_store_keeps_its_points_through_ingest_merge_compaction_and_expiry(spark, data_root, tmp_path):
+    """Two ingested batches, one merged twice, then compaction: the current points stay the same."""
+    import datetime as dt
+
+    from airtrace.plans import store as plans
+    from airtrace.plans.jobs import ingest_job
+    from airtrace.sources import tables
+
+    log = tables.messages(spark, f"{data_root}/sf0.001")
+    first, second = log.filter("message_offset % 2 = 0"), log.filter("message_offset % 2 = 1")
+    live, merged, compact = (str(tmp_path / name) for name in ("live", "merged", "compact"))
+    for batch_id, batch in enumerate((first, second)):
+        ingest_job(spark, batch, live, f"{live}-rejects", batch_id)
+    long_ago = dt.timedelta(days=10_000)
+    plans.compact_store(spark, live, merged, keep=long_ago)
+    points = lambda path: sorted(map(str, plans.read_store(spark, path).select(*plans.POINT_COLUMNS).collect()))
+    expected = points(merged)
+    assert expected and len(expected) == len(set(expected))
+    for _ in range(2):
+        plans.merge_batch_job(spark, second, merged, merged)
+        spark.catalog.refreshByPath(merged)
+        assert points(merged) == expected
+    plans.compact_store(spark, merged, compact, keep=long_ago)
+    assert points(compact) == expected
+    now = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    plans.expire_store_partition(spark, compact, now)
+    spark.catalog.refreshByPath(compact)
+    cutoff = plans.retention_cutoff(now)
+    assert spark.read.schema(plans.POINT_SCHEMA).parquet(compact).filter(plans.F.col("event_time") < cutoff).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtrace.operators import ingest as ops
 from airtrace.plans import dashboard, ingest, store, streams
 from airtrace.schemas import METRICS
-from conftest import rows_match
+from comparing import rows_match
 from test_store_and_series import parse_line
 
 
@@ -101,7 +101,7 @@ def test_late_readings_with_a_hot_broker_second(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/sensor_messages.parquet")
     got = {(r["topic_partition"], r["message_offset"]): r["lag_seconds"]
-           for r in quality.late_readings(spark, folder, partitions=7).collect()}
+           for r in quality.late_readings(spark, folder).collect()}
 
     ordered = sorted(rows, key=lambda r: (r[4], r[1], r[0]))
     expected, high = {}, None
