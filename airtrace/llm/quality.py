@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm.common import SPACE_CHARS, SPACES, let, table, written
+from airtrace.llm.common import SPACES, WORD, let, table, written
 
 #: Character classes, as patterns that are taken out of the text in this order; the rest is a class too.
 CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "space": SPACES, "digit": r"\p{Nd}+", "stop": r"[.,;:!?'()-]+"}
@@ -28,40 +28,49 @@ def text_measures(text: Column) -> Column:
     """
     whole = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(whole, SPACES), lambda w: w != "")
-    lines = F.filter(F.split(whole, "\n"), lambda line: F.length(F.translate(line, SPACE_CHARS, "")) > 0)
-    length = F.length(whole)
+    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
+    classes, rest = _class_counts(whole)
+    spaces = F.get(classes, F.lit(list(CLASSES).index("space")))
     return F.struct(
-        (length - _spaces(whole)).cast("long").alias("word_chars"),
-        (length - F.length(F.translate(whole, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length(whole) - spaces).cast("long").alias("word_chars"),
+        (F.length(rest) - F.length(F.translate(rest, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         let(words, lambda x: F.struct(F.size(x).cast("long").alias("n"), _repeated_words(x).alias("repeated"))).alias("words"),
-        _class_counts(whole).alias("classes"))
+        classes.alias("classes"))
 
 
-def _spaces(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, SPACE_CHARS, ""))
-
-
-def _class_counts(text: Column) -> Column:
-    """Characters in each class, the rest last."""
+def _class_counts(text: Column) -> tuple[Column, Column]:
+    """Characters in each class, those in none last; and what is in none, all symbols included."""
     counts, rest = [], text
     for pattern in CLASSES.values():
         less = F.regexp_replace(rest, pattern, "")
         counts, rest = [*counts, F.length(rest) - F.length(less)], less
-    return F.array(*counts, F.length(rest)).cast("array<double>")
+    return F.array(*counts, F.length(rest)).cast("array<double>"), rest
 
 
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of three words that occur twice or more."""
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.struct(
-        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("at")))
+    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.xxhash64(
+        w, F.get(words, i + 1), F.get(words, i + 2)))
+    # Most texts repeat no window and need no sorting.
+    return let(windows, lambda x: F.when(F.size(F.array_distinct(x)) == F.size(x), F.lit(0)).otherwise(
+        _covered(_repeated_places(x)))).cast("long")
+
+
+def _repeated_places(windows: Column) -> Column:
+    """Places of the values that occur twice or more."""
+    placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("at"))))
     same = lambda x, other: F.coalesce(x["window"] == other["window"], F.lit(False))
-    places = let(F.sort_array(windows), lambda x: F.filter(
+    return let(placed, lambda x: F.filter(
         F.transform(x, lambda w, k: F.when(same(w, F.get(x, k - 1)) | same(w, F.get(x, k + 1)), w["at"])),
         lambda at: at.isNotNull()))
+
+
+def _covered(places: Column) -> Column:
+    """Words in the windows of three that begin at these places."""
     return let(F.sort_array(places), lambda at: F.aggregate(
         F.transform(at, lambda p, k: F.least(F.coalesce(F.get(at, k + 1) - p, F.lit(3)), F.lit(3))),
-        F.lit(0), lambda total, x: total + x)).cast("long")
+        F.lit(0), lambda total, x: total + x))
 
 
 def _divergence(p: Column, q: Column) -> Column:
