@@ -30,6 +30,17 @@ REMEMBERED, ROWS = 200_000, 500
 NONE = -(1 << 60)
 
 
+def trie(scores: dict[str, int]) -> dict:
+    """Pieces by their characters: each leads to a score, None where no piece ends, and what may follow."""
+    first: dict = {}
+    for piece, score in scores.items():
+        following = first
+        for character in piece[:-1]:
+            following = following.setdefault(character, [None, {}])[1]
+        following.setdefault(piece[-1], [None, {}])[0] = score
+    return first
+
+
 class Encoder:
     """Best pieces within a text whose borders are fixed.
 
@@ -39,26 +50,27 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.longest, self.unknown = vocabulary.longest, vocabulary.unknown_score
-        # What only begins a piece has the score NONE; a search ends where nothing begins so.
-        self.piece_scores = {piece[:n]: NONE for piece in vocabulary.pieces for n in range(1, len(piece))}
-        self.piece_scores |= {piece: score for piece, (_, score) in vocabulary.pieces.items()}
+        self.first = trie({piece: score for piece, (_, score) in vocabulary.pieces.items()})
         self.piece_ids = {piece: i for piece, (i, _) in vocabulary.pieces.items()}
         self.byte_ids = vocabulary.byte_ids
         self.words: dict[str, list[int]] = {}
 
     def scores(self, text: str, start: int, border: int) -> tuple[list[int], list[int]]:
         """Best score of each position from ``start`` and where its last piece begins, always before ``border``."""
-        size, score_of = len(text), self.piece_scores.get
+        size, longest, known = len(text), self.longest, self.piece_ids
         best, begins = [NONE] * (size + 1), [start] * (size + 1)
         best[start] = 0
         for at in range(start, border):
-            here, stop = best[at], at + 1
-            if text[at] not in self.piece_ids:
-                best[stop], begins[stop] = max((best[stop], begins[stop]), (here + self.unknown, at))
-            while stop <= size and (score := score_of(text[at:stop])) is not None:
-                if here + score > best[stop]:
-                    best[stop], begins[stop] = here + score, at
+            here, stop, following = best[at], at, self.first
+            if text[at] not in known:
+                best[stop + 1], begins[stop + 1] = max((best[stop + 1], begins[stop + 1]), (here + self.unknown, at))
+            for character in text[at : at + longest]:
+                if character not in following:
+                    break
+                score, following = following[character]
                 stop += 1
+                if score is not None and here + score > best[stop]:
+                    best[stop], begins[stop] = here + score, at
         return best, begins
 
     def path(self, text: str, start: int, end: int, border: int) -> list[int]:
@@ -66,8 +78,8 @@ class Encoder:
         begins, found = self.scores(text[:end], start, border)[1], []
         while end > start:
             piece = text[begins[end] : end]
-            if piece in self.piece_ids:
-                found.append(self.piece_ids[piece])
+            if (known := self.piece_ids.get(piece)) is not None:
+                found.append(known)
             else:
                 found.extend(self.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace")))
             end = begins[end]
