@@ -71,6 +71,8 @@ LATE_SCHEMA = ("topic_partition int, message_offset bigint, sensor_id string, lo
                "ignored_window_ends array<timestamp>")
 BATCH_LOG_SCHEMA = "query string, batch_id bigint, measure string, value bigint"
 ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
+#: While this is on, Spark judges late rows by the watermark of one batch before.
+STATEFUL_CHAINS = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 # --- sources ------------------------------------------------------------------
@@ -262,7 +264,9 @@ def start_rollup(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
     Update mode emits, per batch, the current totals of every window the
     batch changed; they are appended to the rollup change log with the batch
     id, and ``read_rollups`` keeps the latest emit per (location, window_end).
-    Windows behind the watermark are evicted from the state store.
+    Windows behind the watermark are evicted from the state store. A reading
+    is late by the greatest event time of all earlier batches, so the rollup
+    ignores just what ``start_late_side_output`` lists.
     """
     trigger = ROLLUP_TRIGGER if trigger is None else trigger
     pairs = rollup_input(messages, rules, delay, length, slide)
@@ -276,7 +280,13 @@ def start_rollup(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
 
     writer = stats.writeStream.queryName(name).outputMode("update").foreachBatch(write).option(
         "checkpointLocation", paths.checkpoint(name))
-    return _trigger(writer, trigger).start()
+    conf = messages.sparkSession.conf
+    before = conf.get(STATEFUL_CHAINS)
+    conf.set(STATEFUL_CHAINS, "false")
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        conf.set(STATEFUL_CHAINS, before)
 
 
 def read_rollups(spark: SparkSession, paths: StreamPaths) -> DataFrame:
