@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtrace.operators import series as ops
 from airtrace.schemas import DEFAULT_EVERY, DEFAULT_NOW, POINT_SCHEMA, READING_MEASUREMENT
@@ -59,6 +60,23 @@ def series_mean(spark: SparkSession, base: str, field: str = "temperature", now:
     return ops.series_mean(_points_in(spark, base, start, stop, now, [field]), field, keys)
 
 
+def regrouped_series(spark: SparkSession, base: str, field: str = "temperature", now: dt.datetime = DEFAULT_NOW,
+                     start=None, stop=None) -> DataFrame:
+    """Count, sum and mean of a field over all series together, per location and per sensor.
+
+    One scan serves the three levels. The mean is over all points of a group,
+    not a mean of the means of its series. A range without points gives no rows.
+    """
+    value = F.col(field).cast("double")
+    groups = _points_in(spark, base, start, stop, now, [field]).groupingSets(
+        [[], ["location"], ["sensor_id"]], "location", "sensor_id").agg(
+        F.when(F.grouping("location") == 0, "location").when(F.grouping("sensor_id") == 0, "sensor_id")
+        .otherwise("all").alias("grouping"),
+        F.count(F.lit(1)).alias("point_count"), F.sum(value).alias("total"), F.avg(value).alias("mean_value"))
+    return groups.filter("point_count > 0").select(
+        "grouping", "location", "sensor_id", "point_count", "total", "mean_value")
+
+
 def downsample(spark: SparkSession, base: str, field: str = "temperature", every: dt.timedelta = DEFAULT_EVERY,
                now: dt.datetime = DEFAULT_NOW, start=None, stop=None) -> DataFrame:
     """Bucket means of a field per series over the range."""
@@ -112,6 +130,13 @@ SERIES_MEAN_SQL = f"""
 SELECT sensor_id, location, avg(temperature) AS mean_value FROM ({_LAST_15_MIN}) p GROUP BY ALL
 """
 
+REGROUPED_SERIES_SQL = f"""
+SELECT CASE WHEN grouping(location) = 0 THEN 'location' WHEN grouping(sensor_id) = 0 THEN 'sensor_id'
+            ELSE 'all' END AS grouping,
+       location, sensor_id, count(*)::BIGINT AS point_count, sum(temperature) AS total, avg(temperature) AS mean_value
+FROM ({_LAST_15_MIN}) p GROUP BY GROUPING SETS ((), (location), (sensor_id)) HAVING count(*) > 0
+"""
+
 DOWNSAMPLE_SQL = f"""
 SELECT sensor_id, location,
        least(to_timestamp((floor(epoch_us(event_time) / 30000000) + 1) * 30),
