@@ -25,8 +25,10 @@ from airtrace.llm.common import table, written
 from airtrace.llm.vocabulary import SPACE, Vocabulary, load_vocabulary, model_path
 
 CHUNK_CHARS = 1 << 15
-#: Words that are remembered, and texts that are handed back, at a time.
-REMEMBERED, ROWS = 200_000, 500
+#: Words that are remembered, and texts that are encoded together.
+REMEMBERED, ROWS = 500_000, 200
+#: Words of up to so many characters are encoded together, so many at a time.
+SHORT_WORD, WORDS_AT_ONCE = 24, 20_000
 NONE = -(1 << 60)
 
 
@@ -41,11 +43,65 @@ def trie(scores: dict[str, int]) -> dict:
     return first
 
 
+class WordTable:
+    """Best pieces of many short words at once, by the same rule as ``Encoder.scores``.
+
+    Beginnings of pieces are numbered by length and then alphabet, which puts
+    the pairs of a beginning and its next character in order as well.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        pieces = vocabulary.pieces
+        beginnings = sorted({p[:k] for p in pieces for k in range(1, len(p) + 1)}, key=lambda p: (len(p), p))
+        numbers = {"": 0} | {p: i for i, p in enumerate(beginnings, 1)}
+        self.steps = np.array([numbers[p[:-1]] << 21 | ord(p[-1]) for p in beginnings] + [1 << 62])
+        self.ids, self.scores = np.array([pieces.get(p, (-1, NONE)) for p in numbers]).T.copy()
+
+    def follow(self, beginnings: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The numbers of the beginnings that are longer by a character, 0 where there is none."""
+        steps = beginnings << 21 | characters
+        found = np.searchsorted(self.steps, steps)
+        return np.where(self.steps[found] == steps, found + 1, 0)
+
+    def paths(self, words: list[str]) -> list[bytes]:
+        """Piece ids of each word as 32-bit numbers; none if it has characters outside the vocabulary."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max())
+        characters = np.array(words, f"U{width}").view(np.uint32).reshape(-1, width).T.astype(np.int64)
+        best = np.full((width + 1, len(words)), NONE)
+        begins, ids = np.zeros(best.shape, np.int8), np.zeros(best.shape, np.int32)
+        best[0] = 0
+        for at in range(width):
+            going = np.flatnonzero((sizes > at) & (best[at] > NONE))
+            beginning = np.zeros(len(going), np.int64)
+            for stop in range(at, width):
+                beginning = self.follow(beginning, characters[stop][going])
+                known = np.flatnonzero(beginning)
+                going, beginning = going[known], beginning[known]
+                if not len(going):
+                    break
+                score = best[at][going] + self.scores[beginning]
+                better = np.flatnonzero(score > best[stop + 1][going])
+                word = going[better]
+                best[stop + 1][word], begins[stop + 1][word] = score[better], at
+                ids[stop + 1][word] = self.ids[beginning[better]]
+
+        word, end = np.arange(len(words)), sizes
+        word, end = word[best[end, word] > NONE], end[best[end, word] > NONE]
+        used = np.zeros((len(words), width + 1), bool)
+        while len(word):
+            used[word, end] = True
+            end = begins[end, word]
+            word, end = word[end > 0], end[end > 0]
+        flat, ends = ids.T[used].tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Encoder:
     """Best pieces within a text whose borders are fixed.
 
     No piece goes on after the start of a word (a space mark behind another
-    character), so words are encoded one by one, and each only once.
+    character), so each word is encoded on its own, and only once.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -53,7 +109,8 @@ class Encoder:
         self.first = trie({piece: score for piece, (_, score) in vocabulary.pieces.items()})
         self.piece_ids = {piece: i for piece, (i, _) in vocabulary.pieces.items()}
         self.byte_ids = vocabulary.byte_ids
-        self.words: dict[str, list[int]] = {}
+        self.table = WordTable(vocabulary)
+        self.words: dict[str, bytes] = {}
 
     def scores(self, text: str, start: int, border: int) -> tuple[list[int], list[int]]:
         """Best score of each position from ``start`` and where its last piece begins, always before ``border``."""
@@ -85,17 +142,24 @@ class Encoder:
             end = begins[end]
         return found[::-1]
 
-    def word(self, word: str) -> list[int]:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            found = self.words[word] = self.path(word, 0, len(word), len(word))
-        return found
-
-    def text(self, marked: str) -> list[int]:
-        """Ids of a text with space marks."""
-        return list(chain.from_iterable(map(self.word, WORDS.findall(marked))))
+    def learn(self, words: set[str]) -> None:
+        """Remember the pieces of these words."""
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        new = [word for word in words if word not in self.words]
+        short = [word for word in new if len(word) <= SHORT_WORD]
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            part = short[start : start + WORDS_AT_ONCE]
+            self.words.update(zip(part, self.table.paths(part)))
+        for word in new:
+            if not self.words.get(word):
+                self.words[word] = np.array(self.path(word, 0, len(word), len(word)), np.int32).tobytes()
+
+    def texts(self, marked: list[str]) -> list[np.ndarray]:
+        """Ids of texts with space marks."""
+        split = [WORDS.findall(text) for text in marked]
+        self.learn(set(chain.from_iterable(split)))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores of a chunk of ``size`` characters, followed in ``text`` by the next ones.
@@ -127,8 +191,8 @@ class Encoder:
             return self.path(text, taken, size + over, size)
         head = self.path(text[: cuts[0]], taken, cuts[0], cuts[0])
         tail = text[cuts[-1] :]
-        return head + self.text(text[cuts[0] : cuts[-1]]) + self.path(
-            tail, 0, size - cuts[-1] + over, size - cuts[-1])
+        return [*head, *self.texts([text[cuts[0] : cuts[-1]]])[0].tolist(), *self.path(
+            tail, 0, size - cuts[-1] + over, size - cuts[-1])]
 
 
 #: A word with the space marks before it, and the places where one starts behind another character.
@@ -170,7 +234,8 @@ def encode_pieces(
         encoder = Encoder(vocabulary)
         for start, b in ((k, b) for b in batches for k in range(0, len(b), ROWS)):
             part = b.iloc[start : start + ROWS]
-            ids = [None if t is None else np.array(encoder.text(marked(t)) if t else [], np.int32) for t in part["text"]]
+            found = encoder.texts([marked(t) if t else "" for t in part["text"]])
+            ids = [None if t is None else x for t, x in zip(part["text"], found)]
             right = [x is None or decoded(x, texts) == t for x, t in zip(ids, part["text"])]
             yield pd.DataFrame({"id": part["id"].array, "ids": ids, "decodes": right})
 

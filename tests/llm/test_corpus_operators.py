@@ -180,6 +180,14 @@ def test_pieces_of_chunks_score_as_high_as_those_of_the_whole_text(spark, vocabu
     assert all(model.decode(parts[i]["ids"]) == text for i, text, *_ in odd)
 
 
+def test_words_encoded_together_have_the_pieces_of_a_search_of_their_own(vocabulary_32k):
+    encoder = pieces.Encoder(vocabulary_32k)
+    words = ["▁the", "▁interoperability", "aaaaaaa", "▁▁▁", "▁naïve", "▁日本語", "▁\x00", "x" * 60, "🙂"]
+    encoder.learn(set(words))
+    for word in words:
+        assert np.frombuffer(encoder.words[word], np.int32).tolist() == encoder.path(word, 0, len(word), len(word))
+
+
 def test_word_pieces_equal_the_greedy_search(spark):
     starts, inner = ["k", "ka", "kan", "lo", "m", "ter", "vues"], ["n", "r", "ra", "a", "st", "i", "dol", "s", "t", "es"]
 
