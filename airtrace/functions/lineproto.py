@@ -1,8 +1,8 @@
 """Time-series line-protocol text built from columns.
 
 A line is ``measurement,tag=value,... field=value,... time``: tag values have
-commas, spaces and equals signs escaped with a backslash and are left out when
-empty; float fields are decimals, integer fields carry an ``i`` suffix, NaN and
+commas, spaces, equals signs and backslashes escaped with a backslash, line breaks
+and tabs written as ``\n``, ``\r`` and ``\t``, and are left out when empty; float fields are decimals, integer fields carry an ``i`` suffix, NaN and
 infinite fields are left out; the time is integer nanoseconds since the epoch.
 """
 
@@ -12,8 +12,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Characters that would end a line, and the letter that stands for each behind a backslash.
+CONTROLS = {"\n": "n", "\r": "r", "\t": "t"}
+
+
 def escape_tag(value: Column) -> Column:
-    return F.regexp_replace(value, r"([,= ])", r"\\$1")
+    escaped = F.regexp_replace(value, r"([,= \\])", r"\\$1")
+    for control, letter in CONTROLS.items():
+        escaped = F.replace(escaped, F.lit(control), F.lit(f"\\{letter}"))
+    return escaped
+
+
+def tag_value(text: Column, key: str) -> Column:
+    """The value of a tag in a line, its escapes removed; empty if the line has no such tag."""
+    written = F.regexp_extract(text, rf",{key}=((?:[^\\, ]|\\.)*)", 1)
+    controls = F.create_map(*[F.lit(x) for control, letter in CONTROLS.items() for x in (f"\\{letter}", control)])
+    plain = lambda part: F.when(part.startswith("\\"), F.coalesce(F.try_element_at(controls, part), F.substring(part, 2, 1))).otherwise(part)
+    return F.array_join(F.transform(F.regexp_extract_all(written, F.lit(r"\\.|[^\\]+"), F.lit(0)), plain), "")
+
+
+def field_value(text: Column, key: str) -> Column:
+    """The text of a field in a line without its integer suffix; null if the line has no such field."""
+    return F.nullif(F.regexp_extract(text, rf"[ ,]{key}=([^, ]+?)i?[, ]", 1), F.lit(""))
+
+
+def line_time(text: Column) -> Column:
+    """The instant at the end of a line."""
+    nanos = F.regexp_extract(text, r" (-?\d+)$", 1).cast("decimal(20, 0)")
+    return F.timestamp_micros(F.floor(nanos / 1000).cast("bigint"))
 
 
 def _is_finite(value: Column) -> Column:

@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.functions.lineproto import line
-from airtrace.operators.ingest import store_defaults, timed_readings
+from airtrace.functions.lineproto import field_value, line, line_time, tag_value
+from airtrace.operators.ingest import ingest_readings, store_defaults, timed_readings
 from airtrace.operators.latest import latest_per_key
 from airtrace.operators.series import DATE_COLUMNS, as_utc, resolve_points, resolve_rollups
 from airtrace.schemas import (
@@ -34,6 +34,7 @@ from airtrace.schemas import (
     VERSION_ORDER,
 )
 from airtrace.plans.ingest import INGEST_READINGS_SQL
+from airtrace.session import new_work_dir
 from airtrace.sources import store, tables
 
 STORED_POINT_COLUMNS = [f.name for f in POINT_SCHEMA.fields]
@@ -252,6 +253,25 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").text(path)
 
 
+def read_reading_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Reading points from files that ``write_lines`` wrote, one row per line.
+
+    A tag that a line leaves out is empty, a metric that it leaves out is null.
+    """
+    text = F.col("value")
+    return spark.read.text(path).select(
+        tag_value(text, "sensor_id").alias("sensor_id"), tag_value(text, "location").alias("location"),
+        line_time(text).alias("event_time"), *[field_value(text, m).cast("double").alias(m) for m in METRICS],
+        field_value(text, "is_anomaly").cast("bigint").alias("is_anomaly"))
+
+
+def export_line_protocol_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every current reading point written to line-protocol files and read back from them."""
+    path = new_work_dir(spark, "line_protocol")
+    write_lines(export_line_protocol(spark, base), path)
+    return read_reading_lines(spark, path)
+
+
 def send_lines(lines: DataFrame, writer: Callable[[list[str]], None], chunk_size: int = 5000) -> None:
     """Hand each partition's lines to ``writer`` in chunks of at most ``chunk_size``.
 
@@ -311,6 +331,18 @@ def write_messages(messages: DataFrame, path: str, partitions: int = 12) -> None
     ).write.mode("errorifexists").parquet(path)
 
 
+def replay_stored_readings(spark: SparkSession, base: str) -> DataFrame:
+    """The store rebuilt from its own points: published as a new message log, which is then ingested.
+
+    Points are published in the order in which they were stored, so of two that
+    coincide once an empty location is 'unknown', the later one stays.
+    """
+    path = new_work_dir(spark, "replayed_messages")
+    points = resolve_points(tables.reading_points(spark, base)).orderBy("batch_id", "write_offset")
+    write_messages(encode_points(points), path)
+    return ingest_readings(spark.read.parquet(path))
+
+
 def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:
     """Send encoded messages to a Kafka topic (needs the Kafka connector)."""
     messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value")).write.format(
@@ -320,6 +352,7 @@ def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:
 __all__ = [
     "compact_reading_points", "compact_window_rollups", "apply_retention", "compact_and_expire",
     "merge_readings_into_store", "export_line_protocol", "export_rollup_lines", "encode_messages",
+    "export_line_protocol_files", "replay_stored_readings",
 ]
 
 
@@ -364,3 +397,21 @@ UNION ALL
 SELECT o.* FROM old o ANTI JOIN new n
   ON o.sensor_id = n.sensor_id AND o.location = n.location AND o.event_time = n.event_time
 """
+
+# Metrics as a line or a message carries them: NaN and infinite values are left out.
+_SENT_POINTS_SQL = f"""
+SELECT * REPLACE ({", ".join(f"CASE WHEN isfinite({m}) THEN {m} END AS {m}" for m in METRICS)})
+FROM ({RESOLVED_POINTS_SQL}) p
+"""
+
+EXPORT_LINE_PROTOCOL_FILES_SQL = f"SELECT {', '.join(POINT_COLUMNS)} FROM ({_SENT_POINTS_SQL}) s"
+
+REPLAY_STORED_READINGS_SQL = f"""
+SELECT sensor_id, CASE WHEN location = '' THEN 'unknown' ELSE location END AS location, event_time,
+       {", ".join(f"coalesce({m}, 0.0) AS {m}" for m in METRICS)},
+       CASE WHEN temperature > 38 OR temperature < -5 OR humidity > 92 OR co2_ppm > 1000 OR pm2_5 > 50
+            OR aqi > 150 THEN 1 ELSE 0 END::BIGINT AS is_anomaly
+FROM ({_SENT_POINTS_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY sensor_id, CASE WHEN location = '' THEN 'unknown' ELSE location END, event_time
+                           ORDER BY batch_id DESC, write_offset DESC) = 1
+"""

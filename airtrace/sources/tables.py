@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MESSAGES = "sensor_messages"
+ARCHIVE = "message_archive"
 REGISTRY = "sensor_registry"
 READING_POINTS = "reading_points"
 WINDOW_ROLLUPS = "window_rollups"
@@ -45,6 +46,11 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
     return spread(read_table(spark, base, MESSAGES))
 
 
+def message_archive(spark: SparkSession, base: str) -> DataFrame:
+    """An archived message log: the columns of the log and ``archive_file``, which rises with broker time."""
+    return read_table(spark, base, ARCHIVE)
+
+
 def registry(spark: SparkSession, base: str) -> DataFrame:
     """One row per registered sensor."""
     return read_table(spark, base, REGISTRY)

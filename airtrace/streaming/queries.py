@@ -71,6 +71,8 @@ LATE_SCHEMA = ("topic_partition int, message_offset bigint, sensor_id string, lo
                "ignored_window_ends array<timestamp>")
 BATCH_LOG_SCHEMA = "query string, batch_id bigint, measure string, value bigint"
 ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
+#: Batch id of corrected windows in the rollup change log, above any batch of the stream.
+RESTATED = 1 << 62
 #: While this is on, Spark judges late rows by the watermark of one batch before.
 STATEFUL_CHAINS = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -289,9 +291,13 @@ def start_rollup(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
         conf.set(STATEFUL_CHAINS, before)
 
 
-def read_rollups(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Final window statistics: the latest emitting batch per (location, window_end)."""
+def read_rollups(spark: SparkSession, paths: StreamPaths, restated: bool = True) -> DataFrame:
+    """Final window statistics: the latest emitting batch per (location, window_end).
+
+    Without ``restated`` as the stream left them, before any correction.
+    """
     log = _read(spark, paths.rollups, ROLLUPS_LOG_SCHEMA)
+    log = log if restated else log.filter(F.col("batch_id") < RESTATED)
     return latest_per_key(log, ROLLUP_KEY, ["batch_id"]).select(*ROLLUP_COLUMNS)
 
 

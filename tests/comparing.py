@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["sensor_messages", "sensor_registry", "reading_points", "window_rollups", "threshold_rules"]
+TABLES = ["sensor_messages", "message_archive", "sensor_registry", "reading_points", "window_rollups", "threshold_rules"]
 
 
 def duckdb_over(base: str) -> duckdb.DuckDBPyConnection:
