@@ -22,18 +22,27 @@ REMEMBERED = 500_000
 START, INNER, DEAD = 0, 1, -1
 
 
+def _bytes(char: str) -> int:
+    return len(char.encode("utf-8", "surrogatepass"))
+
+
 class PieceCounter(dict):
     """The number of pieces of each word, worked out once for each word that is met.
 
     ``starts`` are the pieces that begin a word and ``inner`` those inside one.
-    A word that they can't make up is one unknown piece.
+    An empty start is a piece of its own before words that no other start fits.
+    With ``byte_pieces``, a character inside a word that no piece fits counts as
+    its UTF-8 bytes. A word that can't be made up is one unknown piece.
     """
 
-    def __init__(self, starts: Iterable[str], inner: Iterable[str]) -> None:
+    def __init__(self, starts: Iterable[str], inner: Iterable[str], byte_pieces: bool = False) -> None:
         super().__init__()
+        self.byte_pieces = byte_pieces
         self.next: list[dict[str, int]] = [{}, {}]
-        whole = {self._add(root, piece) for root, pieces in ((START, starts), (INNER, inner)) for piece in pieces if piece}
+        whole = {self._add(root, piece) for root, pieces in ((START, starts), (INNER, inner)) for piece in pieces}
         self.fail, self.popped = [DEAD] * len(self.next), [0] * len(self.next)
+        if START in whole:
+            self.fail[START], self.popped[START] = INNER, 1
         queue = deque([START, INNER])
         while queue:
             node = queue.popleft()
@@ -42,12 +51,13 @@ class PieceCounter(dict):
                 if child in whole:
                     self.fail[child], self.popped[child] = INNER, 1
                     continue
-                at, taken = self.fail[node], self.popped[node]
-                while at != DEAD and char not in self.next[at]:
-                    taken += self.popped[at]
-                    at = self.fail[at]
+                if node == INNER:
+                    if byte_pieces:
+                        self.fail[child], self.popped[child] = INNER, _bytes(char)
+                    continue
+                at, taken = self._step(self.fail[node], self.popped[node], char)
                 if at != DEAD:
-                    self.fail[child], self.popped[child] = self.next[at][char], taken
+                    self.fail[child], self.popped[child] = at, taken
 
     def _add(self, node: int, piece: str) -> int:
         for char in piece:
@@ -57,16 +67,22 @@ class PieceCounter(dict):
             node = self.next[node][char]
         return node
 
+    def _step(self, node: int, taken: int, char: str) -> tuple[int, int]:
+        """The place after one more character, and the pieces taken until there."""
+        while node != DEAD and char not in self.next[node]:
+            if node == INNER and self.byte_pieces:
+                return INNER, taken + _bytes(char)
+            taken += self.popped[node]
+            node = self.fail[node]
+        return (node if node == DEAD else self.next[node][char]), taken
+
     def count(self, word: str) -> int | None:
         """Number of pieces, or None if the vocabulary can't make up the word."""
         node, taken = START, 0
         for char in word:
-            while char not in self.next[node]:
-                taken += self.popped[node]
-                node = self.fail[node]
-                if node == DEAD:
-                    return None
-            node = self.next[node][char]
+            node, taken = self._step(node, taken, char)
+            if node == DEAD:
+                return None
         while node not in (START, INNER):
             taken += self.popped[node]
             node = self.fail[node]
@@ -83,16 +99,17 @@ class PieceCounter(dict):
 
 def count_tokens(
     docs: DataFrame, starts: Iterable[str], inner: Iterable[str], id_col: str = "doc_id", text_col: str = "text",
+    byte_pieces: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: id, n_words, n_tokens. Null and empty texts have 0 of both.
 
-    Words are what ASCII spaces part.
+    Words are what ASCII spaces part; ``PieceCounter`` describes their pieces.
     """
     starts, inner = list(starts), list(inner)
 
     @F.pandas_udf("n_words long, n_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = PieceCounter(starts, inner)
+        pieces = PieceCounter(starts, inner, byte_pieces)
         same = str.maketrans("\t\n\x0b\x0c\r", "     ")
         for texts in batches:
             words = [[w for w in (text or "").translate(same).split(" ") if w] for text in texts]
@@ -102,7 +119,11 @@ def count_tokens(
 
 
 def document_token_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Words and word pieces of every document under a public vocabulary of 32,000 pieces."""
+    """Words and word pieces of every document under a public vocabulary of 32,000 pieces.
+
+    The space mark before a word is a piece of its own where no longer piece
+    begins the word, as before digits and Chinese characters.
+    """
     pieces = load_vocabulary(model_path(folder)).pieces
-    starts = [p[1:] for p in pieces if p[0] == SPACE and p.strip(SPACE)]
-    return count_tokens(table(spark, base, "documents"), starts, [p for p in pieces if SPACE not in p])
+    starts = [p[1:] for p in pieces if p[0] == SPACE]
+    return count_tokens(table(spark, base, "documents"), starts, pieces, byte_pieces=True)

@@ -205,6 +205,24 @@ def test_word_pieces_equal_the_greedy_search(spark):
     assert got == {i: (len((t or "").split()), sum(map(greedy, (t or "").split()))) for i, t, *_ in rows}
 
 
+def test_words_that_only_the_space_mark_begins(spark, tmp_path, vocabulary_32k):
+    """Digits, Chinese characters and characters outside the vocabulary, against a plain search for the longest piece."""
+    def greedy(word):
+        at = count = 0
+        while at < len(word):
+            end = next((e for e in range(len(word), at, -1) if word[at:e] in vocabulary_32k.pieces), None)
+            count += 1 if end else len(word[at].encode())
+            at = end or at + 1
+        return count
+
+    words = ["2024-05-06", "ñción", "日本語の文章はとても長いです。", "🙂", "naïve🙂x", "the", "\x00a", "a▁the", "龘龘"]
+    rows = [(i, word, *[None] * 4) for i, word in enumerate([*words, " ".join(words)])]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.document_token_counts(spark, str(tmp_path)).collect()}
+    expected = [greedy(vocabulary.SPACE + word) for word in words]
+    assert got == dict(enumerate([*expected, sum(expected)])) and expected[:2] == [11, 3]
+
+
 def test_quality_counts_and_verdict(spark):
     docs, rows = made_up(spark)
     junk = " ".join(f"{a}%$#{k}" for k, a in enumerate(WORDS * 3))
