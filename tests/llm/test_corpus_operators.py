@@ -266,6 +266,35 @@ def test_licences_come_from_the_nearest_folder(spark):
                    "a/y.py": ("Apache-2.0", "a/y.py"), "z.py": (None, None)}
 
 
+def test_licences_of_wrapped_notices_and_identifiers(spark):
+    bsd = ("Copyright (c) 2020, Someone\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must "
+           "retain the above copyright notice,\n   this list of conditions and the following disclaimer.\n\n2. Redistributions in "
+           "binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the "
+           "documentation\n   and/or other materials provided with the distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT "
+           "HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE\nIMPLIED "
+           "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE\nDISCLAIMED. IN NO EVENT SHALL THE HOLDER BE LIABLE")
+    third = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+             "products derived from\n   this software without specific prior written permission.\n\n")
+    gnu = ("# This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} Public\n# License "
+           "as published by the Free Software Foundation; either\n# version {} of the License, or (at your option) any later version.\nx = 1")
+    files = {
+        "BSD-3-Clause": [bsd.format(third), "// SPDX-License-Identifier: BSD-3-Clause"],
+        "BSD-2-Clause": [bsd.format("")],
+        "MPL-2.0": ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was "
+                    "not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nint x;"],
+        "MIT": ["# SPDX-License-Identifier: MIT\nimport os", "MIT License\n\nCopyright (c) 2020 Someone"],
+        "GPL-2.0": ["GNU General Public License, version 2", gnu.format("General", 2), "/* SPDX-License-Identifier: GPL-2.0-or-later */"],
+        "GPL-3.0": [gnu.format("General", 3), "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"],
+        "LGPL-2.1": [gnu.format("Lesser General", "2.1")], "AGPL-3.0": [gnu.format("Affero General", 3)],
+        "Apache-2.0": ["# Licensed under the Apache License,\n# Version 2.0 (the \"License\"); you may not\n# use this file except in compliance"],
+        None: ["SPDX-License-Identifier: Zlib", "the domain of a function needs no permission"],
+    }
+    rows = [(f"{name}/{k}", text) for name, texts in files.items() for k, text in enumerate(texts)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: str(r["license"]) for r in got} == {path: path.partition("/")[0] for path, _ in rows}
+
+
 def test_main_text_of_pages(spark):
     plain = ("<html><body><div class='menu'>Home</div><div id='text'><h2>Title {0}</h2><p>Some words {0} &amp; more<p>and\n"
              "<b>bold</b> ones {0}</div><div class='comments'><p>First! {0}</p></div><footer>(c) us</footer></body></html>")
