@@ -1,9 +1,9 @@
 """Main text of web pages, by a wrapper for each host.
 
-Pages of one host share a template. Aligning the tag streams of some of them
-turns what differs into optional groups, repeated groups and text slots: a
-regular expression without unions that fits them all. The slots that hold the
-article are then read from every page of the host.
+Pages of one host share templates. Aligning the tag streams of pages of every
+structure turns what differs into optional groups, repeated groups and text
+slots: a regular expression without unions that fits them all. The slots show
+which element holds the article in each structure, and all of its text counts.
 """
 
 from __future__ import annotations
@@ -16,25 +16,32 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from airtrace.llm.common import table, written
-from airtrace.llm.wrappers import content_paths, infer_wrapper, main_text
+from airtrace.llm.wrappers import content_element, infer_wrapper, text_blocks
 
-#: Pages of a host that its wrapper is inferred from.
+#: Pages that a host's wrapper is inferred from at least, and those of each structure.
 WRAPPER_PAGES = 24
+STRUCTURE_PAGES = 2
 
 
-def host_wrappers(pages: DataFrame, wrapper_pages: int = WRAPPER_PAGES) -> DataFrame:
-    """host and content (paths of its text slots), from a fixed choice of pages of each host."""
-    order = W.partitionBy("host").orderBy(F.xxhash64("url", "page_id"), "page_id")
-    chosen = pages.filter("html IS NOT NULL").select("host", "page_id", "url").withColumn(
-        "place", F.row_number().over(order)).filter(F.col("place") <= wrapper_pages)
-    chosen = written(chosen.select("page_id", "url").distinct(), "wrapper-pages")
+def host_wrappers(pages: DataFrame, blocks: DataFrame, wrapper_pages: int = WRAPPER_PAGES) -> DataFrame:
+    """host, structure and element (the path of what holds the article), from pages of every structure."""
+    order = [F.xxhash64("url", "page_id"), "page_id"]
+    chosen = blocks.filter(F.size("blocks") > 0).select("host", "structure", "page_id", "url")
+    each = chosen.withColumn("place", F.row_number().over(W.partitionBy("host", "structure").orderBy(*order))).filter(
+        F.col("place") <= STRUCTURE_PAGES)
+    most = chosen.withColumn("place", F.row_number().over(W.partitionBy("host").orderBy(*order))).filter(
+        F.col("place") <= wrapper_pages)
+    chosen = written(each.unionByName(most).select("page_id", "url", "structure").distinct(), "wrapper-pages")
 
     def infer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        found = content_paths(infer_wrapper(group.sort_values(["page_id", "url"])["html"].tolist()))
-        return pd.DataFrame({"host": [key[0]], "content": [found]})
+        group = group.sort_values(["page_id", "url", "structure"])
+        wrapper = infer_wrapper(group["html"].tolist())
+        kinds = group.drop_duplicates("structure")
+        found = [content_element(wrapper, {path for path, _ in text_blocks(html)}) for html in kinds["html"]]
+        return pd.DataFrame({"host": key[0], "structure": kinds["structure"], "element": found})
 
-    return pages.select("page_id", "url", "host", "html").join(chosen, ["page_id", "url"], "left_semi").groupBy(
-        "host").applyInPandas(infer, "host string, content array<string>")
+    return pages.filter("html IS NOT NULL").select("page_id", "url", "host", "html").join(chosen, ["page_id", "url"]).groupBy(
+        "host").applyInPandas(infer, "host string, structure long, element string")
 
 
 def extract_main_text(pages: DataFrame, wrapper_pages: int = WRAPPER_PAGES) -> DataFrame:
@@ -45,15 +52,20 @@ def extract_main_text(pages: DataFrame, wrapper_pages: int = WRAPPER_PAGES) -> D
     """
     hosts = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[^:/]+://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    wrappers = written(host_wrappers(hosts, wrapper_pages), "wrappers")
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            texts = [main_text(html or "", set() if content is None else set(content)) for html, content in zip(b["html"], b["content"])]
-            yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
-
-    return hosts.join(wrappers, "host", "left").select("page_id", "url", "html", "content").mapInPandas(
-        extract, "page_id long, url string, text string, n_chars long")
+            found = [text_blocks(html or "") for html in b["html"]]
+            yield b[["page_id", "url", "host"]].assign(blocks=[[{"path": p, "text": t} for p, t in page] for page in found])
+
+    blocks = hosts.mapInPandas(parse, "page_id long, url string, host string, blocks array<struct<path string, text string>>")
+    blocks = written(blocks.withColumn("structure", F.xxhash64(F.array_sort(F.array_distinct("blocks.path")))), "page-blocks")
+    wrappers = written(host_wrappers(hosts, blocks, wrapper_pages).distinct(), "wrappers")
+    inside = F.filter("blocks", lambda b: (F.col("element") == "") | F.startswith(
+        F.concat(b["path"], F.lit("/")), F.concat("element", F.lit("/"))))
+    return blocks.join(wrappers, ["host", "structure"], "left").select(
+        "page_id", "url", F.coalesce(F.array_join(F.transform(inside, lambda b: b["text"]), "\n\n"), F.lit("")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

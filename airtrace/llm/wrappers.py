@@ -17,6 +17,8 @@ RAW = set("script style noscript template textarea title iframe svg".split())
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 MAIN = {"article", "main"}
+#: Elements that can hold a whole article.
+CONTAINERS = MAIN | set("html body div section center table tbody tr td".split())
 #: Elements, and words in a class, id or role, of what stands around an article.
 AROUND = set("nav header footer aside form button select dialog menu".split()) | RAW
 AROUND_NAMES = set(
@@ -152,36 +154,42 @@ def block_path(path: str) -> str:
     return "/".join(elements)
 
 
-def content_paths(wrapper: list[Slot]) -> list[str]:
-    """Paths of the wrapper's text slots that hold an article.
+def content_element(wrapper: list[Slot], paths: set[str]) -> str:
+    """Path of the element that holds the article on pages with text blocks on ``paths``.
 
-    These are the slots in an article or main element. Without one, it is the
-    slots whose text differs between pages, in the element with most of it.
+    It is the innermost container with more than half of the text that differs
+    between pages, or the outermost article or main element on the way there.
     """
-    texts = [s for s in wrapper if not s.tag and not stands_around(s.path)]
-    if main := {block_path(s.path) for s in texts if in_main(s.path)}:
-        return sorted(main)
-    sizes: dict[str, int] = {}
-    for slot in texts:
-        if slot.text is None:
-            home = block_path(slot.path).rpartition("/")[0]
-            sizes[home] = sizes.get(home, 0) + slot.size
-    if not sizes:
-        return sorted({block_path(s.path) for s in texts})
-    home = max(sorted(sizes), key=sizes.get)
-    return sorted({p for s in texts if s.text is None and (p := block_path(s.path)).startswith(home)})
-
-
-def main_text(html: str, content: set[str]) -> str:
-    """Text blocks on the given paths. An article or main element counts on pages that the wrapper doesn't fit."""
-    blocks: list[list[str]] = [[]]
+    texts = [s for s in wrapper if not s.tag and not stands_around(s.path) and block_path(s.path) in paths]
+    texts = [s for s in texts if s.text is None and s.size] or texts
+    total, found = sum(s.size for s in texts), ""
+    while not in_main(found):
+        sizes: dict[str, int] = {}
+        for slot in texts:
+            if within(slot.path, found):
+                inner = "/".join(slot.path.split("/")[: len(found.split("/")) + 1 if found else 1])
+                sizes[inner] = sizes.get(inner, 0) + slot.size
+        inner = max(sorted(sizes), key=sizes.get, default="")
+        if inner in ("", found) or 2 * sizes[inner] <= total or inner.rpartition("/")[2].partition(".")[0] not in CONTAINERS:
+            break
+        found = inner
+    return found
+
+
+def within(path: str, element: str) -> bool:
+    return not element or f"{path}/".startswith(f"{element}/")
+
+
+def text_blocks(html: str) -> list[tuple[str, str]]:
+    """(path, text) of each block of text that doesn't stand around articles."""
+    blocks: list[tuple[str, list[str]]] = [("", [])]
     for path, tag, text in page_tokens(html):
         if tag:
             if tag.lstrip("/") not in INLINE:
-                blocks.append([])
+                blocks.append(("", []))
             elif tag == "br":
-                blocks[-1].append(" ")
-        elif not stands_around(path) and ((home := block_path(path)) in content or in_main(home)):
-            blocks[-1].append(text)
-    cleaned = (SPACES.sub(" ", unescape("".join(block))).strip() for block in blocks)
-    return "\n\n".join(filter(None, cleaned))
+                blocks[-1][1].append(" ")
+        elif not stands_around(path):
+            blocks[-1] = block_path(path), [*blocks[-1][1], text]
+    cleaned = ((path, SPACES.sub(" ", unescape("".join(texts))).strip()) for path, texts in blocks)
+    return [(path, text) for path, text in cleaned if text]

@@ -309,6 +309,20 @@ def test_main_text_of_pages(spark):
     assert all(n == len(text) for text, n in got.values())
 
 
+def test_main_text_of_every_template_of_a_host(spark):
+    """Most pages have an article element; two of another template don't, and one of those has a table and a subheading."""
+    page = "<html><body><div class='top'>Our site</div>{}<div class='low'>Call us</div></body></html>"
+    pages = [(i, page.format(f"<article><h1>News {i}</h1><p>Words of page {i}</p></article>")) for i in range(60)]
+    pages += [(60, page.format("<div id='text'><h2>Old title</h2><p>An older page with words of its own</p></div>")),
+              (61, page.format("<div id='text'><h2>Older title</h2><p>Another page with a few words</p><h3>Prices</h3>"
+                               "<table><tr><td>Tea<td>two</table></div>"))]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(spark.createDataFrame(
+        [(i, f"http://mixed.example/{i}", html) for i, html in pages], "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"News {i}\n\nWords of page {i}" for i in range(60))
+    assert got[60] == "Old title\n\nAn older page with words of its own"
+    assert got[61].startswith("Older title\n\nAnother page with a few words\n\nPrices\n\nTea") and got[61].endswith("two")
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 
