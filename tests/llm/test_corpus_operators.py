@@ -323,6 +323,17 @@ def test_main_text_of_every_template_of_a_host(spark):
     assert got[61].startswith("Older title\n\nAnother page with a few words\n\nPrices\n\nTea") and got[61].endswith("two")
 
 
+def test_main_text_of_rare_structures_without_an_article_element(spark):
+    page = "<body><div class='top'>Our site</div><div id='text'><h1>Title {0}</h1><p>Plain words that only page {0} has</p>{1}</div></body>"
+    rare = "<h3>Seen once</h3><blockquote><p>A quote</p></blockquote><ul><li>An item</ul>"
+    pages = [(i, f"http://plain.example/{i}", page.format(i, rare if i == 70 else "")) for i in range(90)]
+    pages.append((99, "http://single.example/", page.format(99, "")))
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    more = {70: "\n\nSeen once\n\nA quote\n\nAn item"}
+    assert got == {i: f"Title {i}\n\nPlain words that only page {i} has{more.get(i, '')}" for i, *_ in pages}
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 
