@@ -31,6 +31,11 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"value":'), text, F.lit("}"))
 
 
+def _as_map(text: Column) -> Column:
+    """The top-level fields of a JSON object as text; null for anything else."""
+    return F.from_json(_wrapped(text), "value map<string,string>", _STRICT)["value"]
+
+
 def parse_reading(value_text: Column) -> Column:
     """Parse JSON text into a struct: ``value`` with the reading fields, and ``_corrupt_record``.
 
@@ -42,18 +47,22 @@ def parse_reading(value_text: Column) -> Column:
 
 
 def reading_field(value_text: Column, parsed: Column, name: str) -> Column:
-    """One field of a ``parse_reading``.
+    """One field of a ``parse_reading``, taken from the top level of the value only.
 
     A number in a string field gives its text as written. In a number field
     NaN, Infinity and -Infinity are kept, bare or quoted; the parser's other
-    spellings of infinity give null.
+    spellings of infinity give null. Both need a second parse, which runs only
+    for the few values concerned.
     """
     value = parsed["value"][name]
     if isinstance(dict(READING_FIELDS)[name], T.StringType):
-        written = F.regexp_extract(value_text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        return F.when(value.rlike(r"^-?[0-9.eE+-]+$") & (written != ""), written).otherwise(value)
-    other = value_text.rlike(rf'"{name}"\s*:\s*"(?:[+-]?INF|\+Infinity)"')
-    return F.when(F.abs(value) == F.lit(float("inf")), F.when(~other, value)).otherwise(value)
+        # The parser rewrites numbers, but not once they stand in quotes.
+        quoted = F.regexp_replace(value_text, rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', f'"{name}":"$1"')
+        written = _as_map(quoted)[name]
+        return F.when(value.rlike(r"^-?[0-9.eE+-]+$"), written).otherwise(value)
+    spelling = F.btrim(_as_map(value_text)[name], F.lit('"'))
+    known = spelling.isin("Infinity", "-Infinity")
+    return F.when(F.abs(value) == F.lit(float("inf")), F.when(known, value)).otherwise(value)
 
 
 def is_json_object(value_text: Column, parsed: Column) -> Column:
@@ -63,11 +72,10 @@ def is_json_object(value_text: Column, parsed: Column) -> Column:
     still an object if it parses as a JSON map; that second parse runs only
     for flagged values (mistyped fields, truncated or non-object text).
     """
-    as_map = F.from_json(_wrapped(value_text), "value map<string,string>", _STRICT)["value"]
     return F.coalesce(F.is_valid_utf8(value_text), F.lit(False)) & (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[_CORRUPT].isNull(), parsed["value"].isNotNull())
-        .otherwise(as_map.isNotNull())
+        .otherwise(_as_map(value_text).isNotNull())
     )
 
 

@@ -20,15 +20,17 @@ MISSING = object()
 field_values = st.one_of(
     st.just(MISSING), st.none(), st.integers(-10**6, 10**6),
     st.floats(allow_nan=False, allow_infinity=False, width=32).map(float),
-    st.sampled_from(["NaN", "Infinity", "-Infinity", "n/a", "21.5", "", "aq-1", "Ünïcode 7"]),
+    st.sampled_from(["NaN", "Infinity", "-Infinity", "INF", "+INF", "n/a", "21.5", "", "aq-1", "Ünïcode 7"]),
     st.booleans(), st.just({"nested": 1}),
 )
-messages = st.lists(st.fixed_dictionaries({f: field_values for f in NUMBER_FIELDS + STRING_FIELDS}),
-                    min_size=1, max_size=40)
+fields = st.fixed_dictionaries({f: field_values for f in NUMBER_FIELDS + STRING_FIELDS})
+# Objects inside a message may have fields of the same names, before and after its own.
+messages = st.lists(st.tuples(fields, fields, fields), min_size=1, max_size=40)
 
 
-def encode(message: dict) -> str:
-    return json.dumps({k: v for k, v in message.items() if v is not MISSING})
+def encode(first: dict, message: dict, last: dict) -> str:
+    sent = lambda part: {k: v for k, v in part.items() if v is not MISSING}
+    return json.dumps({"meta": {"deep": sent(first)}, **sent(message), "old": [sent(last)]})
 
 
 def expected_number(v):
@@ -40,9 +42,9 @@ def expected_number(v):
 
 
 def expected_string(v):
-    if v is MISSING or v is None or isinstance(v, (bool, dict, float)):
+    if v is MISSING or v is None or isinstance(v, (bool, dict)):
         return "skip"
-    return str(v)
+    return v if isinstance(v, str) else json.dumps(v)
 
 
 def same(a, b) -> bool:
@@ -55,10 +57,10 @@ def same(a, b) -> bool:
 @given(messages)
 def test_decoder_agrees_with_python(spark, batch):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [(i, 0, None, encode(m).encode(), t0) for i, m in enumerate(batch)]
+    rows = [(i, 0, None, encode(*m).encode(), t0) for i, m in enumerate(batch)]
     decoded = {r["message_offset"]: r for r in
                ingest.decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
-    for i, m in enumerate(batch):
+    for i, (_, m, _) in enumerate(batch):
         r = decoded[i]
         assert r["decodable"] is True
         for f in NUMBER_FIELDS:
