@@ -35,7 +35,7 @@ from airtrace.schemas import (
 )
 from airtrace.plans.ingest import INGEST_READINGS_SQL
 from airtrace.session import new_work_dir
-from airtrace.sources import store, tables
+from airtrace.sources import dated, store, tables
 
 STORED_POINT_COLUMNS = [f.name for f in POINT_SCHEMA.fields]
 STORED_ROLLUP_COLUMNS = [f.name for f in ROLLUP_SCHEMA.fields]
@@ -91,6 +91,10 @@ def compact_and_expire(spark: SparkSession, base: str, now: dt.datetime = DEFAUL
 VERSION_TYPES = dict(zip(VERSION_ORDER, ["timestamp", "int", "bigint", "bigint", "bigint"]))
 
 
+STORE_SCHEMA = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in POINT_SCHEMA.fields if f.name in POINT_COLUMNS]
+                         + [f"{c} {t}" for c, t in VERSION_TYPES.items()])
+
+
 def with_versions(points: DataFrame) -> DataFrame:
     """Points with every column that orders their versions, null where a store kept none."""
     missing = {c: F.lit(None).cast(t) for c, t in VERSION_TYPES.items() if c not in points.columns}
@@ -98,8 +102,8 @@ def with_versions(points: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """A partitioned stored readings table (``event_date=...`` folders), as ingest, merge or compaction wrote it."""
-    return with_versions(spark.read.parquet(path))
+    """Stored readings with their version columns, as compaction, merge or retention left them. Empty if there is no store."""
+    return dated.read(spark, dated.current(spark, path, EVENT_DATE), STORE_SCHEMA)
 
 
 def current_points(points: DataFrame) -> DataFrame:
@@ -107,36 +111,25 @@ def current_points(points: DataFrame) -> DataFrame:
     return latest_per_key(with_versions(points).select(*POINT_COLUMNS, *VERSION_ORDER), POINT_KEY, VERSION_ORDER)
 
 
-def compact_store(spark: SparkSession, source: str, target: str, now: dt.datetime = DEFAULT_NOW,
-                  keep: dt.timedelta = RETENTION) -> None:
-    """Nightly maintenance: write the resolved, unexpired store as a new table.
+def compact_store(points: DataFrame, path: str, now: dt.datetime = DEFAULT_NOW, keep: dt.timedelta = RETENTION) -> None:
+    """Nightly maintenance: the resolved, unexpired ``points`` become the whole content of the store.
 
-    Expired date partitions are pruned from the scan, so they are never read.
-    The result is committed as a complete new folder, which readers switch
-    to once the job has succeeded; the old folder stays until it is removed
-    by whoever owns the storage.
+    ``points`` may be what ingest wrote, the store itself (``read_store``) or both.
+    Expired dates are pruned from the scan, so they are never read. Readers see the
+    store's old content until the job has succeeded.
     """
-    cutoff = retention_cutoff(now, keep)
-    current = read_store(spark, source)
-    if EVENT_DATE in current.columns:
-        current = current.filter(F.col(EVENT_DATE) >= F.lit(cutoff.date()))
-    result = current_points(expire(current, now, keep))
-    store.write_new_table(store.with_date(result, "event_time", EVENT_DATE), target, [EVENT_DATE])
+    dates = dated.current(points.sparkSession, path, EVENT_DATE)
+    dated.replace(current_points(expire(points, now, keep)), dates, "event_time", drop=dates.changes)
 
 
-def compact_partitions(spark: SparkSession, source: str, target: str, dates: list) -> None:
-    """Compact the given date partitions of a store into ``target``.
+def compact_dates(spark: SparkSession, path: str, days: list[dt.date]) -> None:
+    """Resolve the points of some dates of a store.
 
-    A point's key contains its time, so versions of a point never cross a
-    date: each date partition is resolved on its own. Only the listed
-    partitions are read (partition filter) and written (dynamic overwrite),
-    so a daily job can compact the dates that received writes.
+    A point's key contains its time, so versions of a point never cross a date:
+    a daily job can compact the dates that received writes and reads no others.
     """
-    if not dates:
-        return
-    current = read_store(spark, source).filter(F.col(EVENT_DATE).isin(list(dates)))
-    result = current_points(current)
-    store.overwrite_partitions(store.with_date(result, "event_time", EVENT_DATE), target, [EVENT_DATE])
+    dates = dated.current(spark, path, EVENT_DATE)
+    dated.replace(current_points(dated.read(spark, dates, STORE_SCHEMA, days)), dates, "event_time")
 
 
 def compact_rollup_log(spark: SparkSession, source: str, target: str) -> None:
@@ -150,30 +143,19 @@ def compact_rollup_log(spark: SparkSession, source: str, target: str) -> None:
     store.write_new_table(store.with_date(final, "window_end", WINDOW_DATE), target, [WINDOW_DATE])
 
 
-def expire_store_partition(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW,
-                           keep: dt.timedelta = RETENTION) -> None:
-    """Empty the expired date partitions of a store and rewrite the one that straddles the cutoff.
+def expire_store(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW, keep: dt.timedelta = RETENTION) -> None:
+    """Drop the expired dates of a store and rewrite the one that straddles the cutoff.
 
-    Only partitions up to the cutoff's date are read. Their unexpired rows are
-    checkpointed first, as a table can't be overwritten while a job reads it.
-    ``path`` is a store partitioned by date alone, as compaction writes it.
+    Expired dates leave the store's list without being read. Readers see the store
+    before or after the job, never in between.
     """
-    cutoff = retention_cutoff(now, keep)
-    old = spark.read.parquet(path).filter(F.col(EVENT_DATE) <= F.lit(cutoff.date()))
-    dates = [row[0] for row in old.select(EVENT_DATE).distinct().collect()]
-    kept = expire(old, now, keep).checkpoint(eager=True)
-    for date in dates:
-        # Written to its own folder, so that a partition without rows is replaced too.
-        kept.filter(F.col(EVENT_DATE) == F.lit(date)).drop(EVENT_DATE).write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/{EVENT_DATE}={date}")
-
-
-def retained_store(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW,
-                   keep: dt.timedelta = RETENTION) -> DataFrame:
-    """The store as readers see it: expired date partitions pruned, the cutoff applied."""
-    cutoff = retention_cutoff(now, keep)
-    current = read_store(spark, path).filter(F.col(EVENT_DATE) >= F.lit(cutoff.date()))
-    return expire(current, now, keep)
+    cutoff, dates = retention_cutoff(now, keep), dated.current(spark, path, EVENT_DATE)
+    expired, last = [day for day in dates.changes if day < cutoff.date()], cutoff.date()
+    if last in dates.changes:
+        kept = expire(dated.read(spark, dates, STORE_SCHEMA, [last]), now, keep)
+        dated.replace(kept, dates, "event_time", drop=[*expired, last])
+    else:
+        dated.drop(spark, dates, expired)
 
 
 # --- merge a new batch into the store ------------------------------------------
@@ -195,21 +177,16 @@ def merge_readings_into_store(spark: SparkSession, base: str) -> DataFrame:
     return merge_points(tables.reading_points(spark, base), batch).select(*POINT_COLUMNS)
 
 
-def merge_batch_job(spark: SparkSession, messages: DataFrame, store_path: str, target_path: str) -> None:
-    """Upsert one ingested batch, rewriting only the date partitions it touches.
+def merge_batch_job(spark: SparkSession, messages: DataFrame, path: str) -> None:
+    """Upsert one batch of messages into a store, rewriting only the dates it touches.
 
-    A join with the batch's dates prunes the store scan. The merged partitions
-    go to ``target_path`` (which may be the store itself, partitioned by date
-    alone) with dynamic partition overwrite, so the others stay as they are.
+    The decoded batch is checkpointed, as it is read for its dates and for its
+    points. Readers see all touched dates as they were, or all of them merged.
     """
-    batch = store.with_date(store_defaults(timed_readings(messages, dedupe=False)), "event_time", EVENT_DATE)
-    existing = read_store(spark, store_path).join(batch.select(EVENT_DATE).distinct(), EVENT_DATE, "left_semi")
-    merged = store.with_date(merge_points(existing, batch), "event_time", EVENT_DATE)
-    if target_path.rstrip("/") == store_path.rstrip("/"):
-        # A table cannot be overwritten by a job that reads it: materialize the
-        # merged partitions in the shared checkpoint folder first.
-        merged = merged.checkpoint(eager=True)
-    store.overwrite_partitions(merged, target_path, [EVENT_DATE])
+    batch = store.with_date(store_defaults(timed_readings(messages, dedupe=False)), "event_time", EVENT_DATE).checkpoint()
+    days, dates = [row[0] for row in batch.select(EVENT_DATE).distinct().collect()], dated.current(spark, path, EVENT_DATE)
+    if days:
+        dated.replace(merge_points(dated.read(spark, dates, STORE_SCHEMA, days), batch), dates, "event_time")
 
 
 # --- exports ----------------------------------------------------------------

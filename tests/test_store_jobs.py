@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airtrace.plans import store
 from airtrace.plans import ingest as ingest_plans
+from airtrace.sources import dated
 from airtrace.sources import store as writers
 from comparing import rows_match
 
@@ -15,60 +18,86 @@ NOW = dt.datetime(2024, 5, 14, tzinfo=dt.timezone.utc)
 
 
 def stored(spark, base, path):
-    """Write the bundled points as a date-partitioned store at ``path``."""
+    """Write the bundled points as a folder partitioned by date at ``path``."""
     points = spark.read.parquet(f"{base}/reading_points.parquet")
     writers.overwrite_partitions(writers.with_date(points, "event_time", "event_date"), path, ["event_date"])
 
 
+def rows(df, columns=None):
+    return [tuple(r) for r in df.select(*(columns or store.STORED_POINT_COLUMNS)).collect()]
+
+
+ALL = dt.timedelta(days=10_000)
+
+
 def test_compact_store_writes_resolved_unexpired_points(spark, data_root, tmp_path):
     base = f"{data_root}/odd"
-    source, target = str(tmp_path / "store"), str(tmp_path / "compacted")
+    source, target = str(tmp_path / "log"), str(tmp_path / "store")
     stored(spark, base, source)
-    store.compact_store(spark, source, target, NOW)
-    got = spark.read.parquet(target).select(*store.STORED_POINT_COLUMNS)
-    expected = store.compact_and_expire(spark, base, NOW).select(*got.columns)
-    ok, why = rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    store.compact_store(spark.read.parquet(source), target, NOW)
+    got = store.read_store(spark, target)
+    expected = rows(store.compact_and_expire(spark, base, NOW))
+    ok, why = rows_match(rows(got), expected)
     assert ok, why
     assert got.filter(F.col("event_time") < F.lit(NOW - dt.timedelta(days=7))).count() == 0
     # Running the job again on its own output changes nothing.
-    again = str(tmp_path / "again")
-    store.compact_store(spark, target, again, NOW)
-    ok, why = rows_match([tuple(r) for r in spark.read.parquet(again).collect()],
-                         [tuple(r) for r in spark.read.parquet(target).collect()])
+    store.compact_store(store.read_store(spark, target), target, NOW)
+    ok, why = rows_match(rows(store.read_store(spark, target)), expected)
     assert ok, why
 
 
-def test_expire_rewrites_only_the_straddling_partition(spark, data_root, tmp_path):
-    base = f"{data_root}/sf0.001"
-    path = str(tmp_path / "store")
-    stored(spark, base, path)
-    now = dt.datetime(2024, 5, 13, 12, tzinfo=dt.timezone.utc)
-    cutoff = now - dt.timedelta(days=7)
-    before = spark.read.parquet(path)
-    untouched = before.filter(F.col("event_date") != F.lit(cutoff.date())).count()
-    store.expire_store_partition(spark, path, now)
-    after = spark.read.parquet(path)
-    day = after.filter(F.col("event_date") == F.lit(cutoff.date()))
-    assert day.filter(F.col("event_time") < F.lit(cutoff)).count() == 0
-    assert after.filter(F.col("event_date") != F.lit(cutoff.date())).count() == untouched
-    retained = store.retained_store(spark, path, now)
-    assert retained.filter(F.col("event_time") < F.lit(cutoff)).count() == 0
-
-
-def test_merge_batch_job_rewrites_touched_dates(spark, data_root, tmp_path):
-    base = f"{data_root}/odd"
-    path, target = str(tmp_path / "store"), str(tmp_path / "merged")
-    stored(spark, base, path)
+def test_expiry_drops_whole_dates_and_rewrites_only_the_straddling_one(spark, data_root, tmp_path):
+    base, path = f"{data_root}/sf0.001", str(tmp_path / "store")
+    store.compact_store(spark.read.parquet(f"{base}/reading_points.parquet"), path, keep=ALL)
+    before = dated.current(spark, path, "event_date")
+    reader, expected = store.read_store(spark, path), rows(store.compact_reading_points(spark, base))
+    cutoff = dt.datetime(2024, 5, 9, 12, tzinfo=dt.timezone.utc)
+    store.expire_store(spark, path, cutoff + dt.timedelta(days=7))
+    after = dated.current(spark, path, "event_date")
+    assert min(before.changes) < cutoff.date() == min(after.changes)
+    assert {d for d in after.changes if after.changes[d] != before.changes[d]} == {cutoff.date()}
+    ok, why = rows_match(rows(store.read_store(spark, path)), [r for r in expected if r[2].replace(tzinfo=dt.timezone.utc) >= cutoff])
+    assert ok, why
+    # A reader that began before the job still finds every row it saw.
+    ok, why = rows_match(rows(reader), expected)
+    assert ok, why
+    assert len(dated.unused_folders(spark, after)) == len([d for d in before.changes if d <= cutoff.date()])
+    # When all dates are expired, none is read and none is left.
+    store.expire_store(spark, path, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    assert dated.current(spark, path, "event_date").changes == {} and store.read_store(spark, path).count() == 0
+
+
+def test_merge_rewrites_touched_dates_under_a_reader(spark, data_root, tmp_path):
+    base, path = f"{data_root}/odd", str(tmp_path / "store")
+    store.compact_store(spark.read.parquet(f"{base}/reading_points.parquet"), path, keep=ALL)
+    before, reader = dated.current(spark, path, "event_date"), store.read_store(spark, path)
+    old = rows(reader)
+    day = dt.date(2024, 5, 13)
     messages = spark.read.parquet(f"{base}/sensor_messages.parquet")
-    store.merge_batch_job(spark, messages, path, target)
-    merged = spark.read.parquet(target).select("sensor_id", "location", "event_time", "temperature")
-    keys = [tuple(r)[:3] for r in merged.collect()]
-    assert len(keys) == len(set(keys))
-    new = ingest_plans.ingest_readings(spark, base).select("sensor_id", "location", "event_time", "temperature")
-    new_rows = {tuple(r)[:3]: r[3] for r in new.collect()}
-    merged_rows = {tuple(r)[:3]: r[3] for r in merged.collect()}
-    for key, temperature in new_rows.items():
-        assert merged_rows[key] == temperature or (temperature != temperature and merged_rows[key] != merged_rows[key])
+    new = ingest_plans.ingest_readings(spark, base)
+    store.merge_batch_job(spark, messages, path)
+    after = dated.current(spark, path, "event_date")
+    touched = {r[0] for r in new.select(F.to_date("event_time")).distinct().collect()}
+    assert day in touched and {d for d in after.changes if after.changes[d] != before.changes.get(d)} == touched
+    expected = store.merge_readings_into_store(spark, base)
+    columns = expected.columns
+    for _ in range(2):
+        ok, why = rows_match(rows(store.read_store(spark, path), columns), rows(expected, columns))
+        assert ok, why
+        store.merge_batch_job(spark, messages, path)
+    ok, why = rows_match(rows(reader), old)
+    assert ok, why
+
+
+def test_a_job_with_an_outdated_list_changes_nothing(spark, data_root, tmp_path):
+    path = str(tmp_path / "store")
+    points = spark.read.parquet(f"{data_root}/sf0.001/reading_points.parquet")
+    outdated = dated.current(spark, path, "event_date")
+    store.compact_store(points, path, keep=ALL)
+    current = dated.current(spark, path, "event_date")
+    with pytest.raises(AnalysisException):
+        dated.replace(points.limit(5), outdated, "event_time")
+    assert dated.current(spark, path, "event_date") == current
 
 
 def test_lines_are_written_and_sent_in_chunks(spark, data_root, tmp_path):
@@ -135,18 +164,20 @@ def test_ingest_and_rollup_jobs_are_rerun_safe(spark, data_root, tmp_path):
     assert spark.read.parquet(rollups).count() == n
 
 
-def test_compact_partitions_reads_only_listed_dates(spark, data_root, tmp_path):
-    base = f"{data_root}/odd"
-    source, target = str(tmp_path / "store"), str(tmp_path / "compacted")
-    stored(spark, base, source)
-    day = dt.date(2024, 5, 13)
-    store.compact_partitions(spark, source, target, [day])
-    got = spark.read.parquet(target)
-    assert {r["event_date"] for r in got.select("event_date").distinct().collect()} == {day}
+def test_compact_dates_rewrites_only_those(spark, data_root, tmp_path):
+    base, path = f"{data_root}/odd", str(tmp_path / "store")
+    points = store.with_versions(spark.read.parquet(f"{base}/reading_points.parquet"))
+    dated.replace(points, dated.current(spark, path, "event_date"), "event_time")
+    before, day = dated.current(spark, path, "event_date"), dt.date(2024, 5, 13)
+    store.compact_dates(spark, path, [day])
+    after = dated.current(spark, path, "event_date")
+    assert {d for d in after.changes if after.changes[d] != before.changes[d]} == {day}
+    got = store.read_store(spark, path).filter(F.col("event_date") == F.lit(day))
     expected = store.compact_reading_points(spark, base).filter(F.to_date("event_time") == F.lit(day))
-    ok, why = rows_match([tuple(r) for r in got.select(*store.STORED_POINT_COLUMNS).collect()],
-                         [tuple(r) for r in expected.select(*store.STORED_POINT_COLUMNS).collect()])
+    ok, why = rows_match(rows(got), rows(expected))
     assert ok, why
+    assert store.read_store(spark, path).filter(F.col("event_date") != F.lit(day)).count() == points.filter(
+        F.to_date("event_time") != F.lit(day)).count()
 
 
 def test_compact_rollup_log(spark, data_root, tmp_path):
@@ -174,27 +205,8 @@ def test_range_reads_only_touched_date_partitions(spark, data_root, tmp_path):
     assert "event_date" in partition_filters and "2024-05-13" in partition_filters
 
 
-def test_merge_batch_job_in_place(spark, data_root, tmp_path):
-    base = f"{data_root}/sf0.001"
-    path = str(tmp_path / "store")
-    stored(spark, base, path)
-    before_dates = {r[0] for r in spark.read.parquet(path).select("event_date").distinct().collect()}
-    messages = spark.read.parquet(f"{base}/sensor_messages.parquet")
-    store.merge_batch_job(spark, messages, path, path)
-    after = spark.read.parquet(path)
-    keys = [tuple(r) for r in after.select("sensor_id", "location", "event_time").collect()]
-    touched = {r[0] for r in ingest_plans.ingest_readings(spark, base).select(
-        F.to_date("event_time")).distinct().collect()}
-    untouched = before_dates - touched
-    assert untouched <= {r[0] for r in after.select("event_date").distinct().collect()}
-    merged_touched = after.filter(F.col("event_date").isin(list(touched)))
-    assert merged_touched.count() == len({k for k in keys if k[2].date() in touched})
-
-
 def test_store_keeps_its_points_through_ingest_merge_compaction_and_expiry(spark, data_root, tmp_path):
     """Two ingested batches, one merged twice, then compaction: the current points stay the same."""
-    import datetime as dt
-
     from airtrace.plans import store as plans
     from airtrace.plans.jobs import ingest_job
     from airtrace.sources import tables
@@ -204,19 +216,15 @@ def test_store_keeps_its_points_through_ingest_merge_compaction_and_expiry(spark
     live, merged, compact = (str(tmp_path / name) for name in ("live", "merged", "compact"))
     for batch_id, batch in enumerate((first, second)):
         ingest_job(spark, batch, live, f"{live}-rejects", batch_id)
-    long_ago = dt.timedelta(days=10_000)
-    plans.compact_store(spark, live, merged, keep=long_ago)
+    plans.compact_store(spark.read.parquet(live), merged, keep=ALL)
     points = lambda path: sorted(map(str, plans.read_store(spark, path).select(*plans.POINT_COLUMNS).collect()))
     expected = points(merged)
     assert expected and len(expected) == len(set(expected))
     for _ in range(2):
-        plans.merge_batch_job(spark, second, merged, merged)
-        spark.catalog.refreshByPath(merged)
+        plans.merge_batch_job(spark, second, merged)
         assert points(merged) == expected
-    plans.compact_store(spark, merged, compact, keep=long_ago)
+    plans.compact_store(plans.read_store(spark, merged), compact, keep=ALL)
     assert points(compact) == expected
     now = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
-    plans.expire_store_partition(spark, compact, now)
-    spark.catalog.refreshByPath(compact)
-    cutoff = plans.retention_cutoff(now)
-    assert spark.read.schema(plans.POINT_SCHEMA).parquet(compact).filter(plans.F.col("event_time") < cutoff).isEmpty()
+    plans.expire_store(spark, compact, now)
+    assert plans.read_store(spark, compact).filter(plans.F.col("event_time") < plans.retention_cutoff(now)).isEmpty()
