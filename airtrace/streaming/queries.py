@@ -22,6 +22,7 @@ rows. Readers resolve the appended versions (``read_*`` functions).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,6 +72,8 @@ LATE_SCHEMA = ("topic_partition int, message_offset bigint, sensor_id string, lo
                "ignored_window_ends array<timestamp>")
 BATCH_LOG_SCHEMA = "query string, batch_id bigint, measure string, value bigint"
 ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
+#: Called with the session and the id of a batch once it is stored. If it fails, the batch runs again after a restart.
+AfterBatch = Callable[[SparkSession, int], None]
 #: Batch id of corrected windows in the rollup change log, above any batch of the stream.
 RESTATED = 1 << 62
 #: While this is on, Spark judges late rows by the watermark of one batch before.
@@ -196,19 +199,21 @@ def _trigger(writer, trigger: dict):
 # --- raw readings ---------------------------------------------------------------
 
 def start_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None,
-                 rules: list[AnomalyRule] | None = None, name: str = "ingest") -> StreamingQuery:
+                 rules: list[AnomalyRule] | None = None, name: str = "ingest", after: AfterBatch | None = None) -> StreamingQuery:
     """The raw-readings query: every valid reading stored, however late.
 
     No watermark and no state: each batch goes through ``ingest_job``
     (decoded once, readings to the readings change log, rejects to the
     rejects table) and its counts go to the batch log. Readers resolve the
-    change log with ``read_readings``.
+    change log with ``read_readings``. ``after`` is called with each stored batch.
     """
     trigger = READINGS_TRIGGER if trigger is None else trigger
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = ingest_job(batch.sparkSession, batch, paths.readings, paths.rejects, batch_id, rules)
         _log_batch(batch.sparkSession, paths.batch_log, name, batch_id, counts)
+        if after:
+            after(batch.sparkSession, batch_id)
 
     writer = messages.writeStream.queryName(name).foreachBatch(write).option(
         "checkpointLocation", paths.checkpoint(name))
@@ -260,7 +265,7 @@ def rollup_input(messages: DataFrame, rules: list[AnomalyRule] | None = None, de
 def start_rollup(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None,
                  rules: list[AnomalyRule] | None = None, name: str = "rollup",
                  length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
-                 delay: str = WATERMARK_DELAY) -> StreamingQuery:
+                 delay: str = WATERMARK_DELAY, after: AfterBatch | None = None) -> StreamingQuery:
     """The aggregation query: window statistics per location as running totals.
 
     Update mode emits, per batch, the current totals of every window the
@@ -268,7 +273,7 @@ def start_rollup(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
     id, and ``read_rollups`` keeps the latest emit per (location, window_end).
     Windows behind the watermark are evicted from the state store. A reading
     is late by the greatest event time of all earlier batches, so the rollup
-    ignores just what ``start_late_side_output`` lists.
+    ignores just what ``start_late_side_output`` lists. ``after`` is called with each stored batch.
     """
     trigger = ROLLUP_TRIGGER if trigger is None else trigger
     pairs = rollup_input(messages, rules, delay, length, slide)
@@ -279,6 +284,8 @@ def start_rollup(messages: DataFrame, paths: StreamPaths, trigger: dict | None =
         _write_batch(batch.observe(emitted, F.count(F.lit(1)).alias("rows")), paths.rollups, batch_id,
                      "window_date", "window_end")
         _log_batch(batch.sparkSession, paths.batch_log, name, batch_id, {"rows": emitted.get["rows"]})
+        if after:
+            after(batch.sparkSession, batch_id)
 
     writer = stats.writeStream.queryName(name).outputMode("update").foreachBatch(write).option(
         "checkpointLocation", paths.checkpoint(name))
