@@ -95,8 +95,9 @@ def last_not_null(spark: SparkSession, base: str, field: str = "anomaly_count",
                   start=None, stop=None) -> DataFrame:
     """Latest non-null value of a rollup field per location in the range of window ends."""
     start, stop = ops.resolve_range(now, start, stop)
-    rollups = tables.window_rollups(spark, base).select("location", "window_end", field, "batch_id")
-    resolved = ops.resolve_rollups(ops.time_range(rollups, start, stop, time_col="window_end"))
+    # The range comes first, while the date partitions of a store can still be pruned.
+    rollups = ops.time_range(tables.window_rollups(spark, base), start, stop, time_col="window_end")
+    resolved = ops.resolve_rollups(rollups.select("location", "window_end", field, "batch_id"))
     return ops.last_not_null(resolved, field, ["location"], "window_end")
 
 

@@ -177,8 +177,8 @@ def merge_readings_into_store(spark: SparkSession, base: str) -> DataFrame:
     return merge_points(tables.reading_points(spark, base), batch).select(*POINT_COLUMNS)
 
 
-def merge_batch_job(spark: SparkSession, messages: DataFrame, path: str) -> None:
-    """Upsert one batch of messages into a store, rewriting only the dates it touches.
+def merge_batch_job(spark: SparkSession, messages: DataFrame, path: str) -> list[dt.date]:
+    """Upsert one batch of messages into a store, rewriting only the dates it touches, which are returned.
 
     The decoded batch is checkpointed, as it is read for its dates and for its
     points. Readers see all touched dates as they were, or all of them merged.
@@ -187,6 +187,7 @@ def merge_batch_job(spark: SparkSession, messages: DataFrame, path: str) -> None
     days, dates = [row[0] for row in batch.select(EVENT_DATE).distinct().collect()], dated.current(spark, path, EVENT_DATE)
     if days:
         dated.replace(merge_points(dated.read(spark, dates, STORE_SCHEMA, days), batch), dates, "event_time")
+    return days
 
 
 # --- exports ----------------------------------------------------------------
