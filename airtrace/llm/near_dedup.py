@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm.common import table, written
+from airtrace.llm.common import map_slices, table, written
 from airtrace.llm.components import connected_components
 from airtrace.llm.shingles import MinHash, WordNumbers, shingle_set
 
@@ -48,8 +48,8 @@ def near_duplicates(
     for one document. ``percent`` should be 70 or more: below, bands miss pairs.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = written(rows.mapInPandas(
-        _sketcher(shingle_words), "id long, n long, same binary, bands array<long>, bits array<long>"), "sketches")
+    sketches = written(map_slices(
+        rows, _sketcher(shingle_words), "id long, n long, same binary, bands array<long>, bits array<long>"), "sketches")
     classes = sketches.filter("n > 0 AND id IS NOT NULL").groupBy("same").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     classes = written(classes, "classes")
@@ -63,9 +63,9 @@ def near_duplicates(
         F.max(F.struct("met", -F.col("id"))).getField("col2").alias("hub"))
     stars = written(members.join(written(hubs, "hubs"), "bucket").select((-F.col("hub")).alias("a"), F.col("id").alias("b"))
                     .filter("a <> b").distinct(), "stars")
-    sets = written(
-        rows.join(wanted.select("id"), "id").join(heads.select("id", "same"), "id")
-        .mapInPandas(_set_maker(shingle_words), "id long, shingles array<long>, fine array<long>").dropDuplicates(["id"]), "shingle-sets")
+    sets = written(map_slices(
+        rows.join(wanted.select("id"), "id").join(heads.select("id", "same"), "id"),
+        _set_maker(shingle_words), "id long, shingles array<long>, fine array<long>").dropDuplicates(["id"]), "shingle-sets")
     bits = written(heads.join(sets.select("id", "fine"), "id").select("id", "n", "bits", "fine", "bands"), "low-bits")
 
     links = _confirmed(_likeliest(stars, bits, percent), sets, percent)

@@ -21,12 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm.common import table, written
+from airtrace.llm.common import LONGEST_REMEMBERED, REMEMBERED, map_slices, table, written
 from airtrace.llm.vocabulary import SPACE, Vocabulary, load_vocabulary, model_path
 
 CHUNK_CHARS = 1 << 15
-#: Words that are remembered, and texts that are encoded together.
-REMEMBERED, ROWS = 500_000, 200
+#: Texts that are encoded together.
+ROWS = 200
 #: Words of up to so many characters are encoded together, so many at a time.
 SHORT_WORD, WORDS_AT_ONCE = 24, 20_000
 NONE = -(1 << 60)
@@ -111,6 +111,7 @@ class Encoder:
         self.byte_ids = vocabulary.byte_ids
         self.table = WordTable(vocabulary)
         self.words: dict[str, bytes] = {}
+        self.long: list[str] = []
 
     def scores(self, text: str, start: int, border: int) -> tuple[list[int], list[int]]:
         """Best score of each position from ``start`` and where its last piece begins, always before ``border``."""
@@ -143,7 +144,9 @@ class Encoder:
         return found[::-1]
 
     def learn(self, words: set[str]) -> None:
-        """Remember the pieces of these words."""
+        """Know the pieces of these words, which may be of any length. Long ones are forgotten at the next call."""
+        for word in self.long:
+            self.words.pop(word, None)
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         new = [word for word in words if word not in self.words]
@@ -151,6 +154,7 @@ class Encoder:
         for start in range(0, len(short), WORDS_AT_ONCE):
             part = short[start : start + WORDS_AT_ONCE]
             self.words.update(zip(part, self.table.paths(part)))
+        self.long = [word for word in new if len(word) > LONGEST_REMEMBERED]
         for word in new:
             if not self.words.get(word):
                 self.words[word] = np.array(self.path(word, 0, len(word), len(word)), np.int32).tobytes()
@@ -232,14 +236,13 @@ def encode_pieces(
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(vocabulary)
-        for start, b in ((k, b) for b in batches for k in range(0, len(b), ROWS)):
-            part = b.iloc[start : start + ROWS]
+        for part in batches:
             found = encoder.texts([marked(t) if t else "" for t in part["text"]])
             ids = [None if t is None else x for t, x in zip(part["text"], found)]
             right = [x is None or decoded(x, texts) == t for x, t in zip(ids, part["text"])]
             yield pd.DataFrame({"id": part["id"].array, "ids": ids, "decodes": right})
 
-    short = rows.filter(~long).mapInPandas(encode, "id long, ids array<int>, decodes boolean")
+    short = map_slices(rows.filter(~long), encode, "id long, ids array<int>, decodes boolean", ROWS)
     giants = written(rows.filter(long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
     whole = _encode_long(giants, vocabulary, chunk_chars).select(
         "id", "ids", decoder(vocabulary)("ids").eqNullSafe(F.col("text")).alias("decodes"))

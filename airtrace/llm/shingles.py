@@ -6,18 +6,22 @@ from hashlib import blake2b
 
 import numpy as np
 
+from airtrace.llm.common import LONGEST_REMEMBERED, REMEMBERED
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Words whose numbers are remembered at a time, and hashes that are worked out at a time.
-REMEMBERED, AT_ONCE = 500_000, 1 << 21
+#: Hashes that are worked out at a time.
+AT_ONCE = 1 << 21
 
 
 class WordNumbers(dict):
-    """The number of each word, worked out once for each word that is met."""
+    """The number of each word. Those of short words are remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = number
         return number
 
 

@@ -15,10 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrace.llm.common import table
+from airtrace.llm.common import LONGEST_REMEMBERED, REMEMBERED, table
 from airtrace.llm.vocabulary import SPACE, load_vocabulary, model_path
 
-REMEMBERED = 500_000
 START, INNER, DEAD = 0, 1, -1
 
 
@@ -27,7 +26,7 @@ def _bytes(char: str) -> int:
 
 
 class PieceCounter(dict):
-    """The number of pieces of each word, worked out once for each word that is met.
+    """The number of pieces of each word. Those of short words are remembered.
 
     ``starts`` are the pieces that begin a word and ``inner`` those inside one.
     An empty start is a piece of its own before words that no other start fits.
@@ -91,9 +90,11 @@ class PieceCounter(dict):
         return taken
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[word] = self.count(word) or 1
+        found = self.count(word) or 1
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
         return found
 
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrace.llm import (
-    chats, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, pieces, quality, token_counts, vocabulary)
+    chats, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, pieces, quality, shingles, token_counts, vocabulary)
 
 DOCS = "doc_id long, text string, lang string, source string, id string, size int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "vu", "es") for b in ("n", "ra", "st", "", "dol", "i")]
@@ -344,3 +344,15 @@ def test_pipeline_stages_keep_the_columns(spark):
             frame = stage(spark, frame, "").cache()
             assert frame.columns == columns
         assert corpus_pipeline.STAGES[-1][1](spark, frame, "").filter("NOT decodes").isEmpty()
+
+
+def test_long_texts_without_spaces_are_not_remembered():
+    """Each made-up text is one word of a thousand characters, as in Chinese."""
+    texts = [chr(0x4E00 + i) * 1000 for i in range(20_000)]
+    numbers, counter = shingles.WordNumbers(), token_counts.PieceCounter(["ka"], ["n"], byte_pieces=True)
+    encoder = pieces.Encoder(vocabulary.load_vocabulary(vocabulary.model_path()))
+    assert all(len(shingles.shingle_set(text, 5, numbers)) == 1 for text in texts)
+    assert len({counter[text] for text in texts[:2000]}) == 1
+    for start in range(0, 1000, 100):
+        encoder.texts([pieces.marked(text) for text in texts[start : start + 100]])
+    assert not numbers and not counter and len(encoder.words) <= 100
