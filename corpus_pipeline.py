@@ -18,8 +18,17 @@ from airtrace.llm.near_dedup import near_duplicates
 from airtrace.llm.pieces import encode_documents
 
 
+#: Documents that Spark hands to Python at a time. Its default of 10,000 takes much memory for whole texts.
+BATCH_ROWS = 500
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language; without text or letters they go. A missing ``lang`` is filled in."""
+    _use_small_batches(spark)
     predict = predictor(fit_language_model(docs))
     found = docs.withColumn("_language", predict(F.col("text"))).filter(
         (F.col("_language.lang") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
@@ -34,6 +43,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
+    _use_small_batches(spark)
     return _kept(docs, near_duplicates(docs))
 
 
@@ -50,6 +60,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
+    _use_small_batches(spark)
     return encode_documents(docs)
 
 
