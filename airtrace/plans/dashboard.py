@@ -283,12 +283,13 @@ def dashboard_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT
                       every: dt.timedelta = DEFAULT_EVERY) -> DataFrame:
     """Every panel for one ``now`` and range, as one long result.
 
-    Rows: (panel, result, sensor_id, location, time, value, band, label).
+    Rows: (panel, result, sensor_id, location, time, value, band, label, legend).
     Stat panels give one row each; series panels one row per series and
     bucket with its band; the anomalies panel one row per location and
     window. The rules are read once; the four stat values come from one
-    scan and all series panels share one downsampling pass. Legends are
-    ``series_legends`` and ``anomaly_legend``.
+    scan and all series panels share one downsampling pass. Rows with a
+    ``legend`` (mean, max, min, last or sum) hold that legend value of a series
+    instead; they have no time, band or label.
     """
     rules = load_rules(tables.threshold_rules(spark, base))
     null_text = F.lit(None).cast("string")
@@ -315,7 +316,18 @@ def dashboard_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT
         F.lit("anomalies_by_location").alias("panel"), null_text.alias("result"), null_text.alias("sensor_id"),
         "location", F.col("window_end").alias("time"), count.alias("value"), band(count, steps).alias("band"),
         null_text.alias("label"))
-    return stats.unionByName(series_rows).unionByName(anomalies)
+    shown = stats.unionByName(series_rows).unionByName(anomalies).withColumn("legend", null_text)
+
+    def legends(values: DataFrame, names: list[str]) -> DataFrame:
+        each = F.inline(F.array(*[F.struct(F.lit(name.split("_")[0]).alias("legend"), F.col(name).cast("double").alias("value")) for name in names]))
+        return values.select("panel", "result", "sensor_id", "location", each).filter("value IS NOT NULL").select(
+            "*", F.lit(None).cast("timestamp").alias("time"), null_text.alias("band"), null_text.alias("label"))
+
+    series_values = series_legends(spark, base, now, start, stop, every)
+    anomaly_values = anomaly_legend(spark, base, now, start, stop).select(
+        F.lit("anomalies_by_location").alias("panel"), null_text.alias("result"), null_text.alias("sensor_id"), "*")
+    return shown.unionByName(legends(series_values, ["mean_value", "max_value", "min_value", "last_value"])).unionByName(
+        legends(anomaly_values, ["sum_count", "max_count", "last_count"]))
 
 
 def unhealthy_aqi_episodes(spark: SparkSession, base: str, label: str = "unhealthy") -> DataFrame:

@@ -71,11 +71,13 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Message values delivered at two or more distinct offsets, with their copies.
 
     Exact repeats of a whole row are one message, so the value groups count
-    distinct (topic_partition, message_offset). Both steps aggregate with
-    partial aggregation; a much-repeated value sends one partial row per task.
+    distinct (topic_partition, message_offset). A hash finds the values that may
+    repeat, so only those are shuffled whole; a much-repeated value sends one
+    partial row per task.
     """
-    msgs = tables.messages(spark, base).filter(F.col("message_value").isNotNull())
-    distinct = msgs.select("topic_partition", "message_offset", "message_value", "broker_time").dropDuplicates(
+    msgs = tables.messages(spark, base).filter(F.col("message_value").isNotNull()).withColumn("hash", F.xxhash64("message_value"))
+    repeated = msgs.select("topic_partition", "message_offset", "hash").distinct().groupBy("hash").count().filter("count > 1")
+    distinct = msgs.join(repeated, "hash", "left_semi").select("topic_partition", "message_offset", "message_value", "broker_time").dropDuplicates(
         ["topic_partition", "message_offset"])
     groups = distinct.groupBy("message_value").agg(
         F.count(F.lit(1)).alias("copies"),

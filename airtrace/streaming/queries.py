@@ -387,13 +387,17 @@ def start_late_side_output(messages: DataFrame, paths: StreamPaths, trigger: dic
     trigger = READINGS_TRIGGER if trigger is None else trigger
     slide_us = 30_000_000
     length_us = 60_000_000
+    # The greatest event time of all earlier batches: from the batch log after a start, then kept here.
+    greatest: list[int | None] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         readings = ops.timed_readings(batch, rules, keep=["topic_partition", "message_offset", "broker_time"],
                                       columns=["sensor_id", "location", "event_time"]).persist()
         try:
-            watermark_us = _watermark_before(spark, paths.batch_log, name, batch_id, delay)
+            if not greatest:
+                greatest.append(_greatest_event_before(spark, paths.batch_log, name, batch_id))
+            watermark_us = None if greatest[0] is None else greatest[0] - int(delay.total_seconds() * 1_000_000)
             watermark = None if watermark_us is None else F.timestamp_micros(F.lit(watermark_us))
             maxima = readings.agg(F.max(F.unix_micros("event_time")).alias("e")).first()
             if watermark is not None:
@@ -408,6 +412,7 @@ def start_late_side_output(messages: DataFrame, paths: StreamPaths, trigger: dic
                 _write_batch(late, paths.late, batch_id, "event_date", "event_time")
             if maxima["e"] is not None:
                 _log_batch(spark, paths.batch_log, name, batch_id, {"max_event_us": maxima["e"]})
+                greatest[0] = max(maxima["e"], greatest[0] or maxima["e"])
         finally:
             readings.unpersist()
 
@@ -416,18 +421,10 @@ def start_late_side_output(messages: DataFrame, paths: StreamPaths, trigger: dic
     return _trigger(writer, trigger).start()
 
 
-def _watermark_before(spark: SparkSession, log_path: str, query: str, batch_id: int,
-                      delay: dt.timedelta) -> int | None:
-    """Watermark (epoch microseconds) in force for ``batch_id``, from earlier batches."""
-    log = _read(spark, log_path, BATCH_LOG_SCHEMA)
-    row = (
-        log.filter((F.col("query") == query) & (F.col("batch_id") < batch_id))
-        .groupBy().agg(F.max(F.when(F.col("measure") == "max_event_us", F.col("value"))).alias("e"))
-        .first()
-    )
-    if row is None or row["e"] is None:
-        return None
-    return row["e"] - int(delay.total_seconds() * 1_000_000)
+def _greatest_event_before(spark: SparkSession, log_path: str, query: str, batch_id: int) -> int | None:
+    """The greatest event time (epoch microseconds) that earlier batches have logged."""
+    log = _read(spark, log_path, BATCH_LOG_SCHEMA).filter((F.col("query") == query) & (F.col("batch_id") < batch_id))
+    return log.filter("measure = 'max_event_us'").agg(F.max("value")).first()[0]
 
 
 def read_late(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from airtrace.operators import ingest as ops
@@ -55,7 +56,14 @@ def test_per_batch_counts_match_the_log(spark, data_root):
 
 def test_dashboard_refresh_holds_every_panel(spark, data_root):
     base = f"{data_root}/odd"
-    refresh = dashboard.dashboard_refresh(spark, base)
+    whole = dashboard.dashboard_refresh(spark, base)
+    legends = {(r["panel"], r["result"], r["sensor_id"], r["location"], r["legend"]): r["value"] for r in whole.filter("legend IS NOT NULL").collect()}
+    expected = {(r["panel"], r["result"], r["sensor_id"], r["location"], k): r[f"{k}_value"]
+                for r in dashboard.series_legends(spark, base).collect() for k in ("mean", "max", "min", "last") if r[f"{k}_value"] is not None}
+    expected |= {("anomalies_by_location", None, None, r["location"], k): r[f"{k}_count"]
+                 for r in dashboard.anomaly_legend(spark, base).collect() for k in ("sum", "max", "last")}
+    assert legends.keys() == expected.keys() and all(legends[k] == pytest.approx(v, nan_ok=True) for k, v in expected.items())
+    refresh = whole.filter("legend IS NULL").drop("legend")
     stats = refresh.filter(F.col("sensor_id").isNull() & F.col("location").isNull()).select(
         "panel", "value", "band", "label")
     ok, why = rows_match([tuple(r) for r in stats.collect()],
