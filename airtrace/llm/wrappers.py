@@ -10,7 +10,7 @@ from html import unescape
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-SPACES = re.compile(r"[\s​]+")
+SPACES = re.compile(r"\s+")
 #: Elements without an end tag, those whose content is no markup, and those that stay within a line.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea title iframe svg".split())
@@ -26,6 +26,10 @@ AROUND_NAMES = set(
     "consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter "
     "notice notices popup promo promoted related reply replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+#: Elements that hold an article or are one: their names tell how a page is set up, as in ``no-sidebar``.
+WHOLE_PAGE = set("html body main article".split())
+#: Parts of a name that say what an element lacks or goes with, and names of an article's own head.
+ABOUT, HEAD_NAMES = set("no not has with without hide is".split()), set("header banner masthead".split())
 
 
 @dataclass(frozen=True)
@@ -46,12 +50,13 @@ def page_tokens(html: str) -> Iterator[tuple[str, str, str]]:
     Broken markup is read as browsers do: a block ends an open paragraph, and
     an end tag closes what was left open inside.
     """
-    stack: list[str] = []
+    kinds: list[str] = []
+    paths = [""]
     at = 0
     while at < len(html):
         tag = TOKEN.search(html, at)
         if text := html[at : tag.start() if tag else len(html)]:
-            yield "/".join(stack), "", text
+            yield paths[-1], "", text
         if not tag:
             return
         at = tag.end()
@@ -59,25 +64,33 @@ def page_tokens(html: str) -> Iterator[tuple[str, str, str]]:
         if not name:
             continue
         if closing:
-            depth = max((k for k, x in enumerate(stack) if x.partition(".")[0] == name), default=None)
+            depth = next((k for k in range(len(kinds) - 1, -1, -1) if kinds[k] == name), None)
             if depth is not None:
-                del stack[depth:]
-            yield "/".join(stack), "/" + name, ""
+                del kinds[depth:], paths[depth + 1 :]
+            yield paths[-1], "/" + name, ""
             continue
         if name not in INLINE:
             ended = {"p", "li"} if name == "li" else {"p"}
-            kinds = [x.partition(".")[0] for x in stack]
             inner = next((k for k in range(len(kinds) - 1, -1, -1) if kinds[k] in ended or kinds[k] in ("ul", "ol", "table", "div")), None)
             if inner is not None and kinds[inner] in ended:
-                del stack[inner:]
+                del kinds[inner:], paths[inner + 1 :]
         values = " ".join(m[1] or m[2] or m[3] or "" for m in NAMED.finditer(tag[3] or ""))
-        names = sorted(set(re.findall("[a-z]+", values.lower())))
-        yield "/".join(stack), name, ""
+        names = sorted({part for value in values.lower().split() for part in name_parts(name, value)})
+        yield paths[-1], name, ""
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID and not (tag[3] or "").endswith("/"):
-            stack.append(".".join([name, *names]))
+            kinds.append(name)
+            paths.append("/".join([*paths[-1:], ".".join([name, *names])]).lstrip("/"))
+
+
+def name_parts(element: str, value: str) -> list[str]:
+    """The words of a class, id or role that say what an element is."""
+    parts = re.findall("[a-z]+", value)
+    if ABOUT.intersection(parts[:1]) or element in WHOLE_PAGE and len(parts) > 1:
+        return []
+    return parts
 
 
 def folded(slots: list[Slot]) -> list[Slot]:
@@ -136,7 +149,8 @@ def stands_around(path: str) -> bool:
     inside = False
     for element in path.split("/"):
         name, *names = element.split(".")
-        if AROUND_NAMES.intersection(names) or name in AROUND and not (inside and name == "header"):
+        named = AROUND_NAMES.intersection(names) - (HEAD_NAMES if inside else set())
+        if named and name not in ("html", "body") or name in AROUND and not (inside and name == "header"):
             return True
         inside |= name in MAIN
     return False

@@ -8,6 +8,7 @@ from __future__ import annotations
 import heapq
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import duckdb
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrace.llm import (
-    chats, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, pieces, quality, shingles, token_counts, vocabulary)
+    chats, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, pieces, quality, shingles, token_counts, vocabulary, wrappers)
 
 DOCS = "doc_id long, text string, lang string, source string, id string, size int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "vu", "es") for b in ("n", "ra", "st", "", "dol", "i")]
@@ -356,3 +357,21 @@ def test_long_texts_without_spaces_are_not_remembered():
     for start in range(0, 1000, 100):
         encoder.texts([pieces.marked(text) for text in texts[start : start + 100]])
     assert not numbers and not counter and len(encoder.words) <= 100
+
+
+def test_names_that_only_describe_the_page_lose_no_text(spark):
+    """Made-up pages with the class names that common publishing systems write."""
+    body = ("<body class='single-post no-sidebar comments-open'><div id='menu'>Home</div><article class='post has-comments'>"
+            "<header class='entry-header'><h1>Title {0}</h1></header><div class='entry'><p>Words {0} in​side</p></div></article>"
+            "<div class='site-footer'>Imprint</div></body>")
+    plain = "<body class='with-sidebar'><div class='no-sidebar'><p>Only words {0}</p><p>and more {0}</p></div><div class='sidebar'>Ads</div></body>"
+    pages = [(i, f"http://{host}.example/{i}", html.format(i)) for host, html in (("a", body), ("b", plain)) for i in range(3)]
+    got = {(r["url"], r["text"]) for r in html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {(f"http://a.example/{i}", f"Title {i}\n\nWords {i} in​side") for i in range(3)} | {
+        (f"http://b.example/{i}", f"Only words {i}\n\nand more {i}") for i in range(3)}
+
+
+def test_deeply_nested_pages_take_little_time():
+    started = time.perf_counter()
+    assert [text for _, text in wrappers.text_blocks("<div>" * 8000 + "deep" + "</div>" * 8000)] == ["deep"]
+    assert time.perf_counter() - started < 1
