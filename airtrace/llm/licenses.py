@@ -3,12 +3,16 @@
 Around each word that may speak of a licence, stretches of text as long as the
 template notices are compared with them by the cosine of their TF-IDF vectors,
 as joins on words. Line breaks and comment marks don't count, so wrapped notices
-match too. A file without a notice inherits from the licence file in the nearest
-directory above it.
+match too. A file that names its licence by identifiers keeps them as written, so
+``MIT OR Apache-2.0`` stays a choice. A file that states nothing inherits from the
+licence file in the nearest directory above it; one that states a licence unknown
+here doesn't.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -58,10 +62,26 @@ TEMPLATES = [
     *((f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}.") for v in ("2.0", "2.5", "3.0", "4.0") for kind in (
         "BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    # How the full texts begin.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    *((f"MPL-{v}", f"Mozilla Public License Version {v}") for v in ("1.1", "2.0")),
+    ("CC0-1.0", "CC0 1.0 Universal"),
 ]
 TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in TEMPLATES)]
-CUE = r"^(licen[cs]e[ds]?|permission|redistribut\w*|domain|spdx)$"
+CUE = r"^(licen[cs]e[ds]?|permission|redistribut\w*|domain|spdx|cc)$"
+SPEAKS_OF_LICENCES = r"(?i)licen[cs]e|permission|redistribut|domain|SPDX|CC0"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
+#: The licence of files that state one which no template matches.
+UNKNOWN = "other"
+#: An identifier such as GPL-2.0+, and others joined to it.
+IDENTIFIER = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+JOINED = rf"\)?[ \t]+(?:AND|OR|WITH)[ \t]+\(?{IDENTIFIER}"
+#: Words that state some licence, as ``_words`` joined by spaces. Pointers to a licence file state none.
+STATEMENT = (
+    r"\b(?:licensed|released|distributed|available|published|provided) under (?:the )?+(?:terms (?:and conditions )?of )?+"
+    r"(?:the |an? )?+(?!license|same|this)(?:\S+ ){1,6}?license\b(?! file| in | (?:\S+ ){0,3}found)"
+    r"|\bpermission is (?:hereby )?granted\b|\bno (?:\S+ )?license is (?:hereby )?granted\b|\bproprietary and confidential\b"
+    r"|\b(?:public|software) license (?:version |v )?\d")
 
 
 def _words(text: Column) -> Column:
@@ -98,7 +118,7 @@ def notices(files: DataFrame, least: float = 0.7) -> DataFrame:
 
     # A stretch reaches as far around its cue as a template around its first one; a line is compared with every template.
     shapes = templates.agg(F.collect_set("shape").alias("shapes"))
-    texts = files.filter(F.col("text").rlike(r"(?i)licen[cs]e|permission|redistribut|domain|SPDX")).select("path", "text")
+    texts = files.filter(F.col("text").rlike(SPEAKS_OF_LICENCES)).select("path", "text")
     lines = texts.select("path", F.explode(F.split("text", "\n")).alias("line")).select(
         "path", _words(F.col("line")).alias("words"), F.lit(None).cast(templates.schema["shape"].dataType).alias("shape")).filter(F.size(_cues(F.col("words"))) > 0)
     places = texts.select("path", _words(F.col("text")).alias("words")).select("path", "words", F.explode(_cues(F.col("words"))).alias("cue"))
@@ -122,6 +142,30 @@ def notices(files: DataFrame, least: float = 0.7) -> DataFrame:
         F.max(F.struct("score", "license")).alias("best")).select("path", "best.license", "best.score")
 
 
+def _declared(text: Column) -> Column:
+    """The identifiers after an SPDX tag, or else known ones that AND, OR or WITH join; null without."""
+    names = "|".join(re.escape(name) for name in dict.fromkeys(name for name, _ in TEMPLATES))
+    tag = F.regexp_extract(text, rf"SPDX-License-Identifier:[ \t]*(\(?{IDENTIFIER}(?:{JOINED})*\)?)", 1)
+    choice = F.regexp_extract(text, rf"(?<![\w.-])((?:{names})(?:-or-later|-only|\+)?(?:{JOINED})+\)?)", 1)
+    found = F.coalesce(F.nullif(tag, F.lit("")), F.nullif(choice, F.lit("")))
+    return F.regexp_replace(F.regexp_replace(found, r"-(?:or-later|only)\b|\+", ""), r"^\(([^()]*)\)$|^([^()]*)\)$", "$1$2")
+
+
+def stated_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
+    """path, license, score of each file that states a licence.
+
+    Identifiers count before notices. ``license`` is ``UNKNOWN`` where a file
+    states one that neither gives; ``score`` is null unless a notice gives it.
+    """
+    matched = notices(files, least).withColumnRenamed("license", "matched")
+    says = F.when(F.col("text").rlike(SPEAKS_OF_LICENCES), F.array_join(_words(F.col("text")), " ").rlike(STATEMENT))
+    named = files.select("path", _declared(F.col("text")).alias("declared"), F.when(says, F.lit(UNKNOWN)).alias("other")).filter(
+        "declared IS NOT NULL OR other IS NOT NULL").groupBy("path").agg(F.min("declared").alias("declared"), F.min("other").alias("other"))
+    same = F.coalesce(F.lower("declared") == F.lower("matched"), F.col("declared").isNull())
+    return matched.join(named, "path", "full").select(
+        "path", F.coalesce(F.when(same, F.col("matched")), "declared", "other").alias("license"), F.when(same, F.col("score")).alias("score"))
+
+
 def _folder(path: Column) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
@@ -130,11 +174,13 @@ def scan_licenses(files: DataFrame, least: float = 0.7) -> DataFrame:
     """One row per path: path, license, score, licensed_by (the file that states it).
 
     ``files`` has path and text. The best-scoring notice of a file counts, ties
-    by the licence's name. All three are null where neither the file nor a
-    licence file above it has a notice. Null texts have none; rows that repeat a
-    path count once; rows without a path are left out.
+    by the licence's name. ``license`` is "other" where a licence is stated that
+    no template matches. A licence named by identifiers has no score. All three
+    are null where neither the file nor a licence file above it states one. Null
+    texts state none; rows that repeat a path count once; rows without a path
+    are left out.
     """
-    own = written(notices(files.select("path", "text").filter("path IS NOT NULL"), least), "license-notices")
+    own = written(stated_licenses(files.select("path", "text").filter("path IS NOT NULL"), least), "license-notices")
     paths = files.select("path").filter("path IS NOT NULL").distinct()
     stated = own.filter(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)).groupBy(
         _folder(F.col("path")).alias("folder")).agg(F.min_by(F.struct(F.col("path").alias("licensed_by"), "license", "score"), "path").alias("from"))

@@ -289,13 +289,36 @@ def test_licences_of_wrapped_notices_and_identifiers(spark):
         "GPL-3.0": [gnu.format("General", 3), "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"],
         "LGPL-2.1": [gnu.format("Lesser General", "2.1")], "AGPL-3.0": [gnu.format("Affero General", 3)],
         "Apache-2.0": ["# Licensed under the Apache License,\n# Version 2.0 (the \"License\"); you may not\n# use this file except in compliance"],
-        None: ["SPDX-License-Identifier: Zlib", "the domain of a function needs no permission"],
+        "Zlib": ["SPDX-License-Identifier: Zlib"],
+        None: ["the domain of a function needs no permission"],
     }
     rows = [(f"{name}/{k}", text) for name, texts in files.items() for k, text in enumerate(texts)]
     got = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
     assert {r["path"]: str(r["license"]) for r in got} == {path: path.partition("/")[0] for path, _ in rows}
 
 
+def test_licences_that_a_file_states_itself_are_never_inherited(spark):
+    apache = "                                 Apache License\n                           Version 2.0, January 2004\n" \
+             "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n"
+    eclipse = "/* This program and the accompanying materials\n * are made available under the terms of the Eclipse Public\n * License v2.0 */"
+    files = {
+        "LICENSE": ("Released under the MIT License.", "MIT"), "inherits.py": ("x = 1", "MIT"), "no_text.py": (None, "MIT"),
+        "points.go": ("// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.", "MIT"),
+        "points.js": ("/* Distributed under the license found in the LICENSE file. */", "MIT"),
+        "zlib.c": ("/* SPDX-License-Identifier: Zlib */\n/* Parts released under the MIT License. */", "Zlib"),
+        "eclipse.java": (eclipse, "other"), "closed.c": ("Proprietary: no license is granted", "other"),
+        "choice.rs": ("// SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+        "package.toml": ('license = "MIT OR Apache-2.0"', "MIT OR Apache-2.0"), "bare.txt": ("(MIT OR GPL-2.0-or-later)", "MIT OR GPL-2.0"),
+        "exception.cpp": ("// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", "Apache-2.0 WITH LLVM-exception"),
+        "apache/LICENSE": (apache, "Apache-2.0"), "apache/below.py": ("", "Apache-2.0"),
+        "eclipse/LICENSE": (eclipse, "other"), "eclipse/below.py": ("", "other"), "long.txt": ("word " * 50_000, "MIT"),
+    }
+    rows = [(path, text, "x", 1.0) for path, (text, _) in files.items()]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string, license string, score double"))
+    assert {r["path"]: r["license"] for r in got.collect()} == {path: name for path, (_, name) in files.items()}
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_main_text_of_pages(spark):
     plain = ("<html><body><div class='menu'>Home</div><div id='text'><h2>Title {0}</h2><p>Some words {0} &amp; more<p>and\n"
              "<b>bold</b> ones {0}</div><div class='comments'><p>First! {0}</p></div><footer>(c) us</footer></body></html>")
