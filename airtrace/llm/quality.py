@@ -3,7 +3,9 @@
 Each document's histogram of character classes and of common words is compared
 with that of its language, summed over all documents, by the Jensen-Shannon
 distance (0 for equal histograms, 1 for disjoint ones). Short texts are not
-judged this way, as their histograms say little.
+judged this way, as their histograms say little. A text that has none of its
+language's common words is at a distance that depends on how common these are,
+so longer texts are also judged by how near they come to that distance.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from airtrace.llm.common import SPACES, WORD, let, table, written
 CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "space": SPACES, "digit": r"\p{Nd}+", "stop": r"[.,;:!?'()-]+"}
 SYMBOLS = "#*$%&|<>"
 COMMON_WORDS = 50
+#: Summaries of words that are merged at a time for each language, before one task merges the results.
+MERGED_APART = 64
 
 
 def text_measures(text: Column) -> Column:
@@ -82,9 +86,10 @@ def _divergence(p: Column, q: Column) -> Column:
 def quality_rules(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     max_class_distance: float = 0.3, max_word_distance: float = 0.5, min_words: int = 50,
+    max_foreign: float = 0.9, min_expected: int = 36,
 ) -> DataFrame:
     """One row per row of ``docs``: id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, class_distance, word_distance.
+    n_repeat_words, base_failed, kept, class_distance, word_distance, foreign.
 
     ``n_symbols`` counts ``#*$%&|<>``, ``n_dup_lines`` the lines that repeat an
     earlier one, ``n_repeat_words`` the words in three-word windows that occur
@@ -93,6 +98,11 @@ def quality_rules(
     far from its language's. With fewer than ``min_words`` words both distances
     are null. Documents without a language are compared with each other. A null
     text has no words.
+
+    ``foreign`` is the word distance divided by that of a text without any common
+    word. A document fails above ``max_foreign``. It is null without a language,
+    or if a text of that length has fewer than ``min_expected`` common words on
+    average: chance alone may then explain the distance.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                        F.col(text_col).alias("text"))
@@ -100,8 +110,10 @@ def quality_rules(
                                    text_measures(F.col("text")).alias("m")).select("id", "lang", "text_key", "m.*"), "measures")
 
     words = rows.select("id", "lang", F.xxhash64("text").alias("text_key"), F.explode(F.split(F.lower("text"), SPACES)).alias("word"))
-    common = written(words.filter("word <> ''").groupBy("lang").agg(
-        F.expr(f"approx_top_k(word, {COMMON_WORDS}, 20000)").alias("top")).select(
+    summaries = words.filter("word <> ''").withColumn("part", F.spark_partition_id() % MERGED_APART).groupBy("lang", "part").agg(
+        F.expr("approx_top_k_accumulate(word, 20000)").alias("summary"))
+    common = written(summaries.groupBy("lang").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, 20000), {COMMON_WORDS})").alias("top")).select(
         "lang", F.explode("top.item").alias("word")), "common-words")
     used = written(words.join(common, ["lang", "word"]).groupBy("id", "text_key", "lang", "word").agg(
         F.count(F.lit(1)).alias("uses")), "common-word-uses")
@@ -124,6 +136,7 @@ def quality_rules(
     rest = _divergence(1 - zero("p_used"), 1 - zero("q_common"))
     # Common words that the document lacks add half their share each.
     word_distance = F.sqrt(F.greatest(zero("known") + (zero("q_common") - zero("q_used")) / 2 + rest, F.lit(0.0)))
+    without_any = F.sqrt(zero("q_common") / 2 + _divergence(F.lit(1.0), 1 - zero("q_common")))
     total = lambda name: reduce(Column.__add__, [F.get(name, F.lit(i)) for i in range(len(CLASSES) + 1)])
     class_distance = F.sqrt(F.greatest(reduce(Column.__add__, [
         _divergence(F.get("classes", F.lit(i)) / total("classes"), F.get("lang_classes", F.lit(i)) / total("lang_classes"))
@@ -134,9 +147,11 @@ def quality_rules(
         F.col("id").alias(id_col), n.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
         F.col("words.repeated").alias("n_repeat_words"), failed.alias("base_failed"),
         F.when(long_enough, class_distance).alias("class_distance"), F.when(long_enough, word_distance).alias("word_distance"),
+        F.when(long_enough & (F.col("lang") != "") & (n * F.col("q_common") >= min_expected), word_distance / without_any).alias("foreign"),
     ).withColumn("kept", ~F.col("base_failed")
                  & (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-                 & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance))
+                 & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
+                 & (F.coalesce("foreign", F.lit(0.0)) <= max_foreign))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -242,6 +242,21 @@ def test_quality_counts_and_verdict(spark):
     assert quality.quality_rules(empty(spark)).count() == 0
 
 
+def test_texts_without_the_common_words_of_their_language_fail(spark):
+    """Invented languages: a third of all words of "xx" are its common ones, and "zz" has none; random letters claim to be "xx"."""
+    draw = random.Random(3)
+    rare = lambda: "".join(draw.choices("aeioulnrst", k=draw.randint(4, 9)))
+    natural = lambda n: " ".join(draw.choice(WORDS[:30]) if k % 3 == 0 else rare() for k in range(n))
+    letters = lambda n: " ".join(rare() for _ in range(n))
+    texts = [(i, natural(draw.choice([60, 150, 400])), "xx") for i in range(150)]
+    texts += [(200 + i, letters(300), "zz") for i in range(5)]
+    texts += [(300, letters(300), "xx"), (301, letters(60), "xx"), (302, letters(300), None)]
+    got = {r["doc_id"]: r for r in quality.quality_rules(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, r in got.items() if not r["kept"]} == {300}
+    assert got[300]["foreign"] > 0.95 and got[300]["word_distance"] < 0.5
+    assert got[301]["foreign"] is None and got[302]["foreign"] is None
+
+
 def test_snapshots_of_longer_conversations_go(spark):
     """Invented turns: 1 and 2 begin 3; 4 and 5 are equal; 6 differs in a role; 7 repeats a row."""
     turns = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "Yes?"), (3, 0, "user", "Hi"),
