@@ -103,12 +103,27 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 10, 120), key=loss))
 
 
+def sample_texts(labelled: DataFrame, sample_docs: int, seed: int) -> DataFrame:
+    """lang, text, text_key of about ``sample_docs`` different texts, as many of each language if it has them.
+
+    However often a text is repeated, it is drawn as one and once.
+    """
+    key = F.xxhash64(F.lit(seed), "text")
+    different = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(key).alias("texts")).collect()}
+    if not different:
+        return labelled.withColumn("text_key", key)
+    share = sample_docs / len(different)
+    rate = F.create_map(*[F.lit(x) for lang, n in sorted(different.items()) for x in (lang, min(1.0, share / n))])
+    draw = F.pmod(key, F.lit(1 << 20)) / (1 << 20)
+    return labelled.filter(draw < F.element_at(rate, F.col("lang"))).select("lang", "text").distinct().withColumn("text_key", key)
+
+
 def fit_language_model(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = 4000, seed: int = 5,
 ) -> LanguageModel:
     """A model of the languages named in ``docs``; rows without text or label are left out.
 
-    About ``sample_docs`` documents fit the regression and a quarter as many the temperature.
+    About ``sample_docs`` different texts fit the regression and a quarter as many the temperature.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     found = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
@@ -121,12 +136,9 @@ def fit_language_model(
     with_bucket[frequencies["bucket"]] = frequencies["docs"]
     idf = np.log((1 + sum(found.values())) / (1 + with_bucket)) + 1
 
-    share = 1.25 * sample_docs / len(languages)
-    rate = F.create_map(*[F.lit(x) for lang, n in found.items() for x in (lang, min(1.0, share / n))])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
-    sample = labelled.filter(draw < F.element_at(rate, F.col("lang"))).mapInPandas(
-        _counted, "lang string, used array<int>, counts array<int>").toPandas()
-    sample = sample.sort_values("lang", kind="stable", ignore_index=True)
+    sample = sample_texts(labelled, round(1.25 * sample_docs), seed).mapInPandas(
+        _counted, "lang string, text_key long, used array<int>, counts array<int>").toPandas()
+    sample = sample.sort_values(["lang", "text_key"], kind="stable", ignore_index=True)
     labels = sample["lang"].map(languages.index).to_numpy(int)
     vectors = [tf_idf(np.asarray(u, int), np.asarray(c), idf) for u, c in zip(sample["used"], sample["counts"])]
     checks = np.arange(len(vectors)) % 5 == 4
@@ -149,7 +161,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     count = NgramCounter()
     for batch in batches:
         pairs = [sparse(count(text)) for text in batch["text"]]
-        yield pd.DataFrame({"lang": batch["lang"], "used": [p[0] for p in pairs], "counts": [p[1] for p in pairs]})
+        yield pd.DataFrame({"lang": batch["lang"], "text_key": batch["text_key"], "used": [p[0] for p in pairs], "counts": [p[1] for p in pairs]})
 
 
 def predictor(model: LanguageModel) -> Callable[[Column], Column]:

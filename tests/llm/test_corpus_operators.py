@@ -151,6 +151,16 @@ def test_languages_of_documents_that_were_held_out(spark, data_root):
     assert np.mean([r["lang"] == r["lang_pred"] for r in got]) > 0.98 and all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_language_samples_hold_each_text_once(spark):
+    """Half of all rows repeat one invented text; one language has 2,000 rows but two texts."""
+    rows = [("aa", f"text number {i}") for i in range(3000)] + [("aa", "hot")] * 5000 + [("bb", f"copy {i % 2}") for i in range(2000)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    for seed in range(4):
+        got = Counter((r["lang"], r["text"]) for r in language_id.sample_texts(labelled, 400, seed).collect())
+        assert set(got.values()) == {1} and {("bb", "copy 0"), ("bb", "copy 1")} <= set(got) and 120 < len(got) < 300
+    assert language_id.sample_texts(labelled.limit(0), 400, 5).count() == 0
+
+
 def test_languages_of_odd_texts(spark):
     docs, _ = made_up(spark, n=20)
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs).collect()}
