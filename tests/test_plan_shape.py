@@ -22,6 +22,12 @@ def test_rollup_parses_each_message_once(spark, data_root):
     assert "partial_avg(temperature" in plan
 
 
+def test_message_fields_are_computed_by_compiled_code(spark, data_root):
+    # Spark interprets the expressions of a generator, so it may only unpack fields that are there.
+    plan = plan_of(ingest.decode_messages(spark, f"{data_root}/sf0.001"))
+    assert re.findall(r"Generate inline\((\w+)\((\w+)", plan) == [("array", "__decoded")]
+
+
 def test_registry_join_is_broadcast(spark, data_root):
     plan = plan_of(quality.attach_registry(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
