@@ -29,7 +29,8 @@ def _use_small_batches(spark: SparkSession) -> None:
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language; without text or letters they go. A missing ``lang`` is filled in."""
     _use_small_batches(spark)
-    predict = predictor(fit_language_model(docs))
+    # Not deterministic for Spark, or else it would predict once for the filter and once more for the column.
+    predict = predictor(fit_language_model(docs)).asNondeterministic()
     found = docs.withColumn("_language", predict(F.col("text"))).filter(
         (F.col("_language.lang") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     lang = F.coalesce("lang", F.nullif("_language.lang", F.lit(UNKNOWN)))

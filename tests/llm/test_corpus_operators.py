@@ -423,3 +423,16 @@ def test_deeply_nested_pages_take_little_time():
     started = time.perf_counter()
     assert [text for _, text in wrappers.text_blocks("<div>" * 8000 + "deep" + "</div>" * 8000)] == ["deep"]
     assert time.perf_counter() - started < 1
+
+
+def test_pipeline_predicts_each_language_once(spark):
+    import corpus_pipeline
+
+    # The texts are made up for the test.
+    docs = spark.createDataFrame([(1, "the cat sat", "en", "a"), (2, "le chat dort", "fr", "a")], "doc_id long, text string, lang string, source string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        plan = corpus_pipeline.with_known_language(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert plan.count("ArrowEvalPython") == 1
