@@ -52,7 +52,7 @@ def test_stat_panels_scan_the_points_once(spark, data_root):
 
 def test_messages_are_dealt_out_by_id_before_they_are_compared(spark, data_root):
     # A hash table in front of the shuffle would hold all messages of a task's part of the log.
-    for query in (ingest.sensor_window_stats,):
+    for query in (ingest.rollup_window_stats, ingest.sensor_window_stats):
         above, below = re.split(r"Exchange hashpartitioning\(topic_partition#\d+, message_offset#\d+L, \d+\)",
                                 plan_of(query(spark, f"{data_root}/sf0.001")))
         assert "HashAggregate" in above and "HashAggregate" not in below
