@@ -179,11 +179,14 @@ def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMAR
 
     The running maximum needs no global sort: it runs within each broker
     second, and the maximum before a second comes from the maxima of the
-    seconds in its hour and of the hours before.
+    seconds in its hour (of 4096 seconds) and of the hours before.
+
+    Neither key of these joins can be null. Otherwise Spark would filter each
+    side of a join by its own key, and decode the log once for every side.
     """
     readings = ops.timed_readings(tables.messages(spark, base), columns=["sensor_id", "event_time"]).withColumn(
-        "__second", F.unix_seconds("broker_time"))
-    hour = F.floor(F.col("__second") / 3600).alias("__hour")
+        "__second", F.coalesce(F.unix_seconds("broker_time"), F.lit(-(1 << 62))))
+    hour = F.shiftright("__second", 12).alias("__hour")
     seconds = readings.groupBy("__second", hour).agg(F.max("event_time").alias("__top"))
     hours = seconds.groupBy("__hour").agg(F.max("__top").alias("__hour_top"))
     earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
@@ -192,7 +195,7 @@ def late_readings(spark: SparkSession, base: str, delay: dt.timedelta = WATERMAR
     before = seconds.withColumn("__seconds_before", in_hour).join(hours, "__hour").select(
         "__second", F.greatest("__seconds_before", "__hours_before").alias("__before"))
     arrival = Window.partitionBy("__second").orderBy("broker_time", "topic_partition", "message_offset")
-    high = F.greatest(F.max("event_time").over(earlier(arrival)), F.col("__before"))
+    high = F.when(F.col("broker_time").isNotNull(), F.greatest(F.max("event_time").over(earlier(arrival)), F.col("__before")))
     lag = (F.unix_micros("high_water") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (
         readings.join(before, "__second").withColumn("high_water", high)

@@ -56,3 +56,14 @@ def test_messages_are_dealt_out_by_id_before_they_are_compared(spark, data_root)
         above, below = re.split(r"Exchange hashpartitioning\(topic_partition#\d+, message_offset#\d+L, \d+\)",
                                 plan_of(query(spark, f"{data_root}/sf0.001")))
         assert "HashAggregate" in above and "HashAggregate" not in below
+
+
+def test_late_readings_decode_the_log_once(spark, data_root):
+    # Without adaptive execution, the plan shows before the run which shuffles are used again.
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(quality.late_readings(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
