@@ -28,7 +28,8 @@ def tag_value(text: Column, key: str) -> Column:
     written = F.regexp_extract(text, rf",{key}=((?:[^\\, ]|\\.)*)", 1)
     controls = F.create_map(*[F.lit(x) for control, letter in CONTROLS.items() for x in (f"\\{letter}", control)])
     plain = lambda part: F.when(part.startswith("\\"), F.coalesce(F.try_element_at(controls, part), F.substring(part, 2, 1))).otherwise(part)
-    return F.array_join(F.transform(F.regexp_extract_all(written, F.lit(r"\\.|[^\\]+"), F.lit(0)), plain), "")
+    unescaped = F.array_join(F.transform(F.regexp_extract_all(written, F.lit(r"\\.|[^\\]+"), F.lit(0)), plain), "")
+    return F.when(text.contains("\\"), unescaped).otherwise(written)
 
 
 def field_value(text: Column, key: str) -> Column:
@@ -36,6 +37,12 @@ def field_value(text: Column, key: str) -> Column:
     return F.nullif(F.regexp_extract(text, rf"[ ,]{key}=([^, ]+?)i?[, ]", 1), F.lit(""))
 
 
+def field_texts(text: Column) -> Column:
+    """All fields of a line as a map from their names to their text without integer suffixes."""
+    fields = F.substring_index(F.substring_index(text, " ", -2), " ", 1)
+    return F.transform_values(F.str_to_map(fields, F.lit(","), F.lit("=")), lambda key, value: F.rtrim(value, F.lit("i")))
+
+
 def line_time(text: Column) -> Column:
     """The instant at the end of a line."""
     nanos = F.regexp_extract(text, r" (-?\d+)$", 1).cast("decimal(20, 0)")

@@ -16,16 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtrace.functions.lineproto import field_value, line_time, tag_value
+from airtrace.functions.lineproto import field_texts, line_time, tag_value
 from airtrace.operators.latest import latest_per_key
 from airtrace.plans.store import reading_lines, rollup_lines
 from airtrace.schemas import (
-    ARRIVAL_ORDER, METRICS, POINT_KEY, READING_MEASUREMENT, ROLLUP_FIELDS, ROLLUP_MEASUREMENT)
+    ARRIVAL_ORDER, POINT_KEY, READING_MEASUREMENT, ROLLUP_MEASUREMENT)
 from airtrace.sources.delivery import LineTarget, deliver
 from airtrace.streaming import queries as sq
 
-FIELDS = {READING_MEASUREMENT: [*METRICS, "is_anomaly"], ROLLUP_MEASUREMENT: ROLLUP_FIELDS}
-
 
 def _stored_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """What one batch wrote to a table partitioned by date and batch, if anything."""
@@ -85,7 +83,5 @@ def read_delivered_points(spark: SparkSession, folder: str) -> DataFrame:
         "measurement", F.when(F.col("measurement") == READING_MEASUREMENT, tag_value(text, "sensor_id")).alias("sensor_id"),
         tag_value(text, "location").alias("location"), line_time(text).alias("time"), "batch_id", "value")
     latest = latest_per_key(tags, ["measurement", "sensor_id", "location", "time"], ["batch_id"])
-    fields = [F.when(F.col("measurement") == m, F.struct(F.lit(f).alias("field"), field_value(text, f).cast("double").alias("value")))
-              for m, names in FIELDS.items() for f in names]
-    return latest.select("measurement", "sensor_id", "location", "time", F.explode(F.array(*fields)).alias("of")).filter(
-        "of.value IS NOT NULL").select("measurement", "sensor_id", "location", "of.field", "time", "of.value")
+    fields = latest.select("measurement", "sensor_id", "location", "time", F.explode(field_texts(text)).alias("field", "text"))
+    return fields.select("measurement", "sensor_id", "location", "field", "time", F.col("text").cast("double").alias("value"))

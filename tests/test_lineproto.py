@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from airtrace.functions.lineproto import field_value, line, line_time, tag_value
+from airtrace.functions.lineproto import field_texts, field_value, line, line_time, tag_value
 
 
 def test_lines_read_back(spark):
@@ -24,3 +24,9 @@ def test_lines_read_back(spark):
         assert r["tag_read"] == (r["tag"] or "")
         assert r["v_read"] == (1.5e-9 if r["v"] == 1.5e-9 else None)
         assert (r["n_read"], r["t_read"]) == ("7", r["t"])
+
+
+def test_all_fields_of_a_line(spark):
+    # The lines are made up for the test.
+    lines = spark.createDataFrame([(r"m,x=a\ b\,y\=1 v=1.5E-7,n=-12i -5",), ("m n=3i 7",)], "line string")
+    assert [r[0] for r in lines.select(field_texts(F.col("line"))).collect()] == [{"v": "1.5E-7", "n": "-12"}, {"n": "3"}]
