@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from airtrace.operators import ingest as ops
 from airtrace.plans import dashboard, ingest, quality, store
 
 
@@ -67,3 +68,12 @@ def test_late_readings_decode_the_log_once(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_a_longer_log_is_compared_in_more_parts(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    monkeypatch.setattr(ops, "PART_ROWS", 5)
+    wanted = -(-spark.read.parquet(f"{base}/sensor_messages.parquet").count() // 5)
+    for query in (ingest.rollup_window_stats, ingest.sensor_window_stats):
+        parts = re.findall(r"Exchange hashpartitioning\(topic_partition#\d+, message_offset#\d+L, (\d+)\)", plan_of(query(spark, base)))
+        assert parts == [str(wanted)]
