@@ -49,12 +49,20 @@ def unregistered_sensors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_mismatch(spark: SparkSession, base: str) -> DataFrame:
-    """Registered sensors whose readings report a different location."""
-    kept = ops.default_location(ops.distinct_messages(
-        _kept(spark, base).select("topic_partition", "message_offset", "sensor_id", "location")))
-    per_pair = kept.groupBy("sensor_id", F.col("location").alias("sent_location")).agg(
-        F.count(F.lit(1)).alias("reading_count"))
+    """Registered sensors whose readings report a different location.
+
+    Most readings report the registered one. They go before copies are looked for,
+    so that only the others are shuffled.
+    """
     reg = tables.registry(spark, base).select("sensor_id", F.col("location").alias("registry_location"))
+    decoded = ops.decode_messages(tables.messages(spark, base), keep=["topic_partition", "message_offset"],
+                                  fields=["sensor_id", "location"])
+    kept = ops.default_location(ops.require_sensor_id(decoded)).select(
+        "topic_partition", "message_offset", "sensor_id", F.col("location").alias("sent_location"))
+    elsewhere = kept.join(reg.withColumnRenamed("sensor_id", "registered"), (F.col("sensor_id") == F.col("registered")) & (
+        F.col("registry_location") != F.col("sent_location")), "left_semi")
+    per_pair = ops.distinct_messages(elsewhere).groupBy("sensor_id", "sent_location").agg(
+        F.count(F.lit(1)).alias("reading_count"))
     joined = attach(per_pair, reg, registry_columns=["registry_location"], how="inner")
     return joined.filter(F.col("registry_location") != F.col("sent_location")).select(
         "sensor_id", "registry_location", "sent_location", "reading_count")

@@ -77,3 +77,9 @@ def test_a_longer_log_is_compared_in_more_parts(spark, data_root, monkeypatch):
     for query in (ingest.rollup_window_stats, ingest.sensor_window_stats):
         parts = re.findall(r"Exchange hashpartitioning\(topic_partition#\d+, message_offset#\d+L, (\d+)\)", plan_of(query(spark, base)))
         assert parts == [str(wanted)]
+
+
+def test_readings_from_the_registered_place_are_not_shuffled(spark, data_root):
+    above, below = re.split(r"Exchange hashpartitioning\(topic_partition#\d+, message_offset#\d+L, \d+\)",
+                            plan_of(quality.location_mismatch(spark, f"{data_root}/sf0.001")))
+    assert "LeftSemi" in below and "LeftSemi" not in above
