@@ -12,11 +12,12 @@ languages; prediction reads every document whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +56,33 @@ def tf_idf(used: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.nd
     return used, values / (np.sqrt(values @ values) or 1.0)
 
 
+class WeighedTexts(Sequence):
+    """Buckets and TF-IDF weights of counted texts (used, counts), as (buckets, weights).
+
+    The counts stay in a few flat arrays. A text's weights are computed each time
+    they are asked for, so those of one text take memory at once.
+    """
+
+    def __init__(self, counted: pa.Table, order: np.ndarray, idf: np.ndarray) -> None:
+        used, counts = (counted[name].combine_chunks() for name in ("used", "counts"))
+        self.used, self.counts = used.values.to_numpy(), counts.values.to_numpy()
+        self.starts, self.order, self.idf = used.offsets.to_numpy(), order, idf
+
+    def __len__(self) -> int:
+        return len(self.order)
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(*self.starts[self.order[k] : self.order[k] + 2])
+        return tf_idf(self.used[own].astype(int), self.counts[own], self.idf)
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=0))
     return powers / powers.sum(axis=0)
 
 
 def train(
-    samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 2,
+    samples: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 2,
     alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1,
 ) -> np.ndarray:
     """Weights by follow-the-regularised-leader, one sample (buckets, values) at a time."""
@@ -137,13 +158,12 @@ def fit_language_model(
     idf = np.log((1 + sum(found.values())) / (1 + with_bucket)) + 1
 
     sample = sample_texts(labelled, round(1.25 * sample_docs), seed).mapInPandas(
-        _counted, "lang string, text_key long, used array<int>, counts array<int>").toPandas()
-    sample = sample.sort_values(["lang", "text_key"], kind="stable", ignore_index=True)
-    labels = sample["lang"].map(languages.index).to_numpy(int)
-    vectors = [tf_idf(np.asarray(u, int), np.asarray(c), idf) for u, c in zip(sample["used"], sample["counts"])]
-    checks = np.arange(len(vectors)) % 5 == 4
-    weights = train([v for v, c in zip(vectors, checks) if not c], labels[~checks], len(languages))
-    scores = np.array([weights[:, u] @ v + weights[:, -1] for (u, v), c in zip(vectors, checks) if c])
+        _counted, "lang string, text_key long, used array<smallint>, counts array<int>").toArrow()
+    keys = sample.select(["lang", "text_key"]).to_pandas().sort_values(["lang", "text_key"], kind="stable")
+    labels, order = keys["lang"].map(languages.index).to_numpy(int), keys.index.to_numpy()
+    checks = np.arange(len(order)) % 5 == 4
+    weights = train(WeighedTexts(sample, order[~checks], idf), labels[~checks], len(languages))
+    scores = np.array([weights[:, u] @ v + weights[:, -1] for u, v in WeighedTexts(sample, order[checks], idf)])
     return LanguageModel(languages, weights.astype(np.float32), idf, fit_temperature(scores, labels[checks]))
 
 
